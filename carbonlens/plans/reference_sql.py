@@ -255,4 +255,7 @@ def all_queries() -> dict[str, str]:
         "emissions_total": EMISSIONS_TOTAL_SQL,
         "emissions_report": EMISSIONS_REPORT_SQL,
         "price_scenario_scoring": PRICE_SCENARIO_SCORING_SQL,
+        "stream_monthly_market": MONTHLY_MARKET_SQL,
+        "stream_market_overview": MARKET_OVERVIEW_SQL,
+        "stream_emissions_by_account": EMISSIONS_REPORT_SQL,
     }
