@@ -49,14 +49,17 @@ def parse_iso_utc(c: Column) -> Column:
 
     Surrounding spaces are trimmed. A missing zone means UTC and a date alone
     means midnight UTC. Impossible calendar values (2019-13-45, 2019-02-29,
-    24:00:00) give NULL.  One pattern test guards the grammar; the text is
-    then completed to an explicit UTC form and cast, so the result does not
-    depend on the session time zone.
+    24:00:00) give NULL.  One pattern test guards the grammar; within it the
+    text is completed to an explicit UTC form by its shape (a date alone has
+    10 characters; an offset is the last six) and cast, so the result does
+    not depend on the session time zone.
     """
     s = F.trim(c)
-    with_time = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2})$", "$1 00:00:00")
-    with_zone = F.regexp_replace(with_time, r"(\d{2}:\d{2}:\d{2}(?:\.\d+)?)$", "$1Z")
-    return F.when(s.rlike(ISO_TIMESTAMP), with_zone.try_cast("timestamp"))
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    complete = (F.when(F.length(s) == 10, F.concat(s, F.lit(" 00:00:00Z")))
+                .when(has_zone, s)
+                .otherwise(F.concat(s, F.lit("Z"))))
+    return F.when(s.rlike(ISO_TIMESTAMP), complete.try_cast("timestamp"))
 
 
 def parse_iso_utc_strict(c: Column, what: str) -> Column:

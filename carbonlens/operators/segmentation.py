@@ -51,7 +51,7 @@ def fit_centres(points: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 1
                 refine_iter: int = 100) -> list[tuple[float, float]]:
     """k centres, ordered by ascending CO2, at a fixed point of Lloyd's iteration."""
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="__features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="__features", tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="__features").fit(vec)
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     for _ in range(refine_iter):
         means = _means(points, centres)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonlens.functions.dates import utc_date
@@ -36,18 +36,25 @@ def monthly_partials(credits: DataFrame) -> DataFrame:
 
 
 def _fill(partials: DataFrame) -> DataFrame:
-    """Gap-filled series from per-month partials (month_start, volume_sum, price_sum, price_n)."""
+    """Gap-filled series from per-month partials (month_start, volume_sum, price_sum, price_n).
+
+    Each present month emits itself and the empty months up to the next
+    present month (found with ``lead`` over the month table, which has one
+    row per month and so is small), so the credits are scanned once and no
+    join is needed.
+    """
     per_month = (partials.groupBy("month_start")
                  .agg(F.sum("volume_sum").alias("volume_sum"), F.sum("price_sum").alias("price_sum"),
                       F.sum("price_n").alias("price_n")))
-    span = per_month.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
-    months = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month_start"))
-    out = months.join(per_month, "month_start", "left")
-    return out.select(
-        F.last_day("month_start").alias("month_end"),
-        F.coalesce(F.col("volume_sum"), F.lit(0.0)).alias("volume"),
-        F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("avg_price"),
+    per_month = per_month.withColumn("__next", F.lead("month_start").over(Window.orderBy("month_start")))
+    last = F.coalesce(F.add_months(F.col("__next"), -1), F.col("month_start"))
+    expanded = per_month.select(
+        "*", F.explode(F.sequence(F.col("month_start"), last, F.expr("interval 1 month"))).alias("__m"))
+    own = F.col("__m") == F.col("month_start")
+    return expanded.select(
+        F.last_day("__m").alias("month_end"),
+        F.when(own, F.coalesce(F.col("volume_sum"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("volume"),
+        F.when(own & (F.col("price_n") > 0), F.col("price_sum") / F.col("price_n")).alias("avg_price"),
     )
 
 
@@ -67,10 +74,15 @@ def monthly_market_from_partials(partials: DataFrame) -> DataFrame:
 
 def fill_month_gaps(credits: DataFrame) -> DataFrame:
     """Only the empty months inside the dated span (volume 0, NULL price)."""
-    partials = monthly_partials(credits)
-    present = partials.select(F.last_day("month_start").alias("month_end"))
-    return (_fill(partials).join(present, "month_end", "left_anti")
-            .select("month_end", F.lit(0.0).alias("volume"), F.lit(None).cast("double").alias("avg_price")))
+    per_month = (monthly_partials(credits).select("month_start")
+                 .withColumn("__next", F.lead("month_start").over(Window.orderBy("month_start"))))
+    first_gap, last_gap = F.add_months("month_start", 1), F.add_months(F.col("__next"), -1)
+    months = F.when(last_gap >= first_gap,
+                    F.sequence(first_gap, last_gap, F.expr("interval 1 month")))
+    gaps = per_month.select(F.explode(months).alias("__m"))
+    return gaps.select(
+        F.last_day("__m").alias("month_end"), F.lit(0.0).alias("volume"),
+        F.lit(None).cast("double").alias("avg_price"))
 
 
 def period_bounds(monthly: DataFrame) -> DataFrame:

@@ -69,9 +69,14 @@ def build_market_tables(projects_path: str, credits_path: str, labels_path: str
     projects = prepare_projects(read_projects(spark, projects_path, fmt), as_of)
     credits = prepare_credits(read_credits(spark, credits_path, fmt))
     labels = read_input(spark, labels_path) if labels_path else None
+    return projects, credits, merge_market_tables(projects, credits, labels)
+
+
+def merge_market_tables(projects: DataFrame, credits: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Merged rows with the display label, in the market-table column order."""
     merged = translate(join_projects_credits_op(projects, credits), labels, "pt")
     extra = [c for c in merged.columns if c not in MARKET_TABLE_COLUMNS and c != "input_ordinal"]
-    return projects, credits, merged.select(*MARKET_TABLE_COLUMNS, "input_ordinal", *extra)
+    return merged.select(*MARKET_TABLE_COLUMNS, "input_ordinal", *extra)
 
 
 def prepare_market_tables_job(spark: SparkSession, projects_path: str, credits_path: str,
@@ -79,15 +84,19 @@ def prepare_market_tables_job(spark: SparkSession, projects_path: str, credits_p
                               as_of: datetime | str = DEFAULT_AS_OF, fmt: str = "parquet") -> str:
     """Clean, price, join and label; write projects, credits and merged (by year) as one run.
 
-    Missing inputs fail with their path.  The merged table is partitioned by
-    implementation_year so that year queries read only their partition.
+    Missing inputs fail with their path.  The raw inputs are parsed once: the
+    merged table is built from the written projects and credits.  It is
+    partitioned by implementation_year so that year queries read only their
+    partition.
     Returns the run id, which becomes the current run of ``out_dir``.
     """
-    projects, credits, merged = build_market_tables(projects_path, credits_path, labels_path,
-                                                    spark, as_of, fmt)
+    projects = prepare_projects(read_projects(spark, projects_path, fmt), as_of)
+    credits = prepare_credits(read_credits(spark, credits_path, fmt))
     run_id = new_run_id()
-    write_table(projects, out_dir, run_id, "projects")
-    write_table(credits, out_dir, run_id, "credits")
+    written_projects = spark.read.parquet(write_table(projects, out_dir, run_id, "projects"))
+    written_credits = spark.read.parquet(write_table(credits, out_dir, run_id, "credits"))
+    labels = read_input(spark, labels_path) if labels_path else None
+    merged = merge_market_tables(written_projects, written_credits, labels)
     write_table(merged, out_dir, run_id, "merged", ["implementation_year"])
     publish(spark, out_dir, run_id)
     return run_id
