@@ -19,14 +19,31 @@ MISSING_TOKENS = (
 DECLARED_MISSING = ("na", "n/a", "null", "nan", "none")
 
 
-def null_missing(c: Column) -> Column:
-    """NULL when the text is a missing-value token, else the text unchanged."""
-    return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def null_nan(c: Column) -> Column:
+_TOKEN_LIST_SQL = ", ".join(_sql_text(t) for t in MISSING_TOKENS)
+_SEPARATOR = "\u0001"
+
+
+def null_missing(c: Column | str) -> Column:
+    """NULL when the text is a missing-value token, else the text unchanged.
+
+    Given a column name the test is one SQL expression (planned as a hash-set
+    lookup); given a Column it is a membership test in a constant array.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({_TOKEN_LIST_SQL}) THEN NULL ELSE {name} END")
+    tokens = F.split(F.lit(_SEPARATOR.join(MISSING_TOKENS)), _SEPARATOR)
+    return F.when(F.array_contains(tokens, c), F.lit(None).cast("string")).otherwise(c)
+
+
+def null_nan(c: Column | str) -> Column:
     """NULL for NaN doubles; Spark's sum, max and avg would otherwise propagate NaN."""
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+    c = F.col(c) if isinstance(c, str) else c
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def is_declared_missing(c: Column) -> Column:
@@ -42,7 +59,7 @@ def clean_text_columns(df: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
         if field.name in skip:
             continue
         if isinstance(field.dataType, T.StringType):
-            exprs[field.name] = null_missing(F.col(field.name))
+            exprs[field.name] = null_missing(field.name)
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            exprs[field.name] = null_nan(F.col(field.name))
+            exprs[field.name] = null_nan(field.name)
     return df.withColumns(exprs) if exprs else df

@@ -143,7 +143,7 @@ def prepare_credits(credits: DataFrame) -> DataFrame:
     pass through after the priced columns.
     """
     out = (credits
-           .withColumn("project_id", null_missing(F.col("project_id")))
+           .withColumn("project_id", null_missing("project_id"))
            .transform(normalize_volume)
            .transform(synthetic_price)
            .transform(parse_transaction_date))

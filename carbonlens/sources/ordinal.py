@@ -7,7 +7,8 @@ bounded by the file listing that the planner already holds; it is prefix-
 summed in one small task and broadcast back.  No shuffle of the data and no
 single-partition window over the rows is involved.
 
-Parquet exposes the in-file position as ``_metadata.row_index``.  Text
+Parquet exposes the in-file position as ``_metadata.row_index``; a table
+of a single file needs no offsets at all.  Text
 formats do not; there each file split is numbered by
 ``monotonically_increasing_id`` (contiguous within a split, since a task reads
 its splits one after another) and the splits are ordered by
@@ -37,6 +38,8 @@ def with_file_position(df: DataFrame, name: str, fmt: str = "parquet") -> DataFr
     never renumber.
     """
     cols = df.columns
+    if fmt == "parquet" and len(df.inputFiles()) == 1:
+        return df.select(F.col("_metadata.row_index").alias(name), *cols)
     if fmt == "parquet":
         tagged = df.select(
             *cols,
