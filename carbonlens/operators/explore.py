@@ -3,7 +3,9 @@
 Every aggregate here is a grouped aggregation with map-side partial
 aggregation, so a hot project type or year is combined inside each task
 before the shuffle.  Distinct counts are planned by Spark as a two-level
-aggregation keyed by (group, value), which also spreads hot groups.
+aggregation keyed by (group, value), which also spreads hot groups, and
+exact medians and quartiles are range-partitioned by value
+(``quantiles.exact_quantiles``).
 """
 
 from __future__ import annotations
@@ -11,6 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbonlens.functions.lookups import map_literal
+from carbonlens.operators.lookup import LOOKUP_BROADCAST_ROWS
+from carbonlens.operators.quantiles import (
+    exact_quantiles, quantiles_from_ranked, ranked_values, weighted_stats,
+)
+
 
 def latest_year(merged: DataFrame) -> Column:
     """Largest implementation_year among merged rows, as a lazy scalar subquery."""
@@ -96,16 +104,18 @@ def count_by_type(merged: DataFrame, year: int | None = None, grain: str = "tran
 def price_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
     """avg, exact median, min and max of non-null price per group of ``keys``.
 
-    The median is Spark's exact percentile (mean of the two middle values
-    for an even count).  Its partial aggregate keeps one entry per distinct
-    price of the group, so memory grows with distinct prices, not rows.
+    The rows are reduced once to counted (group, price) pairs, range-
+    partitioned by price (``quantiles.ranked_values``); mean, min, max and the
+    median all come from those pairs, so a large group is spread over many
+    tasks by price instead of being merged in one.
     """
-    return (rows.where(F.col("project_type").isNotNull())
-            .groupBy(*keys)
-            .agg(F.avg("price").alias("avg_price"),
-                 F.median("price").alias("median_price"),
-                 F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price")))
+    typed = rows.where(F.col("project_type").isNotNull())
+    ranked = ranked_values(typed, keys, "price")
+    basic = weighted_stats(ranked, keys, "price")
+    med = quantiles_from_ranked(ranked, keys, "price", {"median_price": 0.5})
+    return basic.join(med, keys).select(
+        *keys, F.col("avg").alias("avg_price"), "median_price",
+        F.col("min").alias("min_price"), F.col("max").alias("max_price"))
 
 
 def price_summary_by_type(merged: DataFrame, year: int | None = None) -> DataFrame:
@@ -118,30 +128,34 @@ def price_summary_all_years(merged: DataFrame) -> DataFrame:
     return price_stats(merged, ["implementation_year", "project_type"])
 
 
-def price_box_stats(merged: DataFrame) -> DataFrame:
+def price_box_stats(merged: DataFrame, max_types: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier count of price per project type.
 
-    Quartiles interpolate linearly between order statistics.  The quartiles
-    (one small row per type) are joined back to the rows to find whiskers and
-    count outliers in a second grouped aggregation.
+    Quartiles interpolate linearly between order statistics (exact, range-
+    partitioned).  The per-type fences are a small table (one row per type,
+    checked against ``max_types``) that is shipped to the tasks as map
+    literals, so whiskers and outliers take one more aggregation pass and
+    no join keyed by type.
     """
     rows = merged.where(F.col("project_type").isNotNull() & F.col("price").isNotNull())
-    q = (rows.groupBy("project_type")
-         .agg(F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-         .select("project_type",
-                 F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                 F.col("__q")[2].alias("q3")))
-    q = q.withColumns({
-        "__lo": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
-        "__hi": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
-    })
-    inside = F.col("price").between(F.col("__lo"), F.col("__hi"))
-    w = (rows.select("project_type", "price").join(q, "project_type")
-         .groupBy("project_type")
-         .agg(F.min(F.when(inside, F.col("price"))).alias("low"),
-              F.max(F.when(inside, F.col("price"))).alias("high"),
-              F.count_if(~inside).alias("outliers")))
-    return q.join(w, "project_type").select(
+    quart = exact_quantiles(rows, ["project_type"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    fences = quart.limit(max_types + 1).collect()
+    if len(fences) > max_types:
+        raise ValueError(f"more than {max_types} project types; box statistics need a bounded type set")
+    lo = {r["project_type"]: r["q1"] - 1.5 * (r["q3"] - r["q1"]) for r in fences}
+    hi = {r["project_type"]: r["q3"] + 1.5 * (r["q3"] - r["q1"]) for r in fences}
+    lo_c = F.try_element_at(map_literal(lo), F.col("project_type")) if lo else F.lit(None)
+    hi_c = F.try_element_at(map_literal(hi), F.col("project_type")) if hi else F.lit(None)
+    inside = F.col("price").between(lo_c, hi_c)
+    whiskers = rows.groupBy("project_type").agg(
+        F.min(F.when(inside, F.col("price"))).alias("low"),
+        F.max(F.when(inside, F.col("price"))).alias("high"),
+        F.count_if(~inside).alias("outliers"))
+    spark = merged.sparkSession
+    quart_df = spark.createDataFrame(
+        [(r["project_type"], r["q1"], r["median"], r["q3"]) for r in fences],
+        "project_type string, q1 double, median double, q3 double")
+    return quart_df.join(whiskers, "project_type").select(
         "project_type", "q1", "median", "q3", "low", "high", "outliers")
 
 

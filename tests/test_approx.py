@@ -35,3 +35,19 @@ def test_quantile_ranks(spark, sf001):
         for q, val in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
             lo, hi = np.searchsorted(v, val, "left"), np.searchsorted(v, val, "right")
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1
+
+
+def test_range_partitioned_quantiles_equal_spark_percentile(spark, sf001):
+    from carbonlens.operators.quantiles import exact_quantiles
+    merged = merged_rows(spark, sf001).where(F.col("project_type").isNotNull())
+    keys = ["implementation_year", "project_type"]
+    ours = {(r[0], r[1]): (r["q1"], r["q2"], r["q3"]) for r in
+            exact_quantiles(merged, keys, "price", {"q1": 0.25, "q2": 0.5, "q3": 0.75}, partitions=5).collect()}
+    ref = {(r[0], r[1]): tuple(r[2]) if r[2] is not None else (None, None, None) for r in
+           merged.groupBy(*keys).agg(F.percentile("price", [0.25, 0.5, 0.75])).collect()}
+    assert ours.keys() == ref.keys()
+    for k in ref:
+        if ref[k][0] is None:
+            assert ours[k] == (None, None, None)
+        else:
+            assert np.allclose(ours[k], ref[k], rtol=1e-12, atol=1e-9)
