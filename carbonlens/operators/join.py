@@ -66,35 +66,50 @@ def _salt_counts(hot: dict, share: float, max_salt: int) -> dict:
     return {k: int(min(max_salt, max(2, math.ceil(s / share)))) for k, s in hot.items()}
 
 
-def join_projects_credits(projects: DataFrame, credits: DataFrame, skew_share: float | None = None,
-                          max_salt: int | None = None, hot_keys: dict | None = None) -> DataFrame:
-    """Inner join on equal, non-null project_id; one row per matching pair.
-
-    The result carries every project column, then the credit columns other
-    than project_id.  A project id listed on two project rows yields two rows
-    per credit.  ``hot_keys`` (id -> salt count) skips detection.
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                spread_by: str = "row_ordinal", skew_share: float | None = None,
+                max_salt: int | None = None, hot_keys: dict | None = None) -> DataFrame:
+    """Join a skewed fact table to a dimension on ``key``, spreading hot keys.
+
+    Fact rows of a hot key get a salt from ``spread_by`` (a row number, so
+    the choice is deterministic); the dimension rows of that key are
+    replicated once per salt.  ``how`` is 'inner' or 'left' (fact side kept),
+    and each fact row still meets every dimension row of its key exactly
+    once, so the result equals the plain join.  ``hot_keys`` (key -> salt
+    count) skips detection.  Output: the join columns as in
+    ``fact.join(dim, key, how)``.
     """
-    spark = projects.sparkSession
+    spark = fact.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if skew_share is None:
         skew_share = 1.0 / (2 * max(parts, 1))
     if max_salt is None:
         max_salt = max(2, parts)
+    if hot_keys is None:
+        hot_keys = _salt_counts(find_hot_keys(fact, key, skew_share), skew_share, max_salt)
+    if not hot_keys:
+        return fact.join(dim, key, how)
+    salts = map_literal(hot_keys)
+    n_salt = F.coalesce(F.try_element_at(salts, F.col(key)), F.lit(1))
+    f = fact.withColumn(_SALT, F.pmod(F.col(spread_by), n_salt.cast("long")).cast("int"))
+    d = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salt - 1)))
+    out = f.join(d, [key, _SALT], how)
+    return out.select(key, *[c for c in fact.columns if c != key],
+                      *[c for c in dim.columns if c != key])
+
+
+def join_projects_credits(projects: DataFrame, credits: DataFrame, skew_share: float | None = None,
+                          max_salt: int | None = None, hot_keys: dict | None = None) -> DataFrame:
+    """Inner join on equal, non-null project_id; one row per matching pair.
 
+    The result carries every project column, then the credit columns other
+    than project_id.  A project id listed on two project rows yields two rows
+    per credit.  Hot project ids are salted (see ``salted_join``).
+    """
     p = projects.where(F.col("project_id").isNotNull())
     c = credits.where(F.col("project_id").isNotNull())
     credit_cols = [x for x in credits.columns if x != "project_id"]
-
-    if hot_keys is None:
-        hot_keys = _salt_counts(find_hot_keys(c, "project_id", skew_share), skew_share, max_salt)
-    if not hot_keys:
-        return p.join(c, "project_id", "inner").select(*projects.columns, *credit_cols)
-
-    salts = map_literal(hot_keys)
-    n_salt = F.coalesce(F.try_element_at(salts, F.col("project_id")), F.lit(1))
-    c_salted = c.withColumn(_SALT, F.pmod(F.col("row_ordinal"), n_salt.cast("long")).cast("int"))
-    p_salted = p.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salt - 1)))
-    joined = p_salted.join(c_salted, ["project_id", _SALT], "inner")
+    joined = salted_join(c, p, "project_id", "inner", "row_ordinal", skew_share, max_salt, hot_keys)
     return joined.select(*projects.columns, *credit_cols)
 
 

@@ -2,8 +2,8 @@
 
 Rules are evaluated as columns of the raw rows and unpivoted with
 ``stack``, so a row is read once whatever the number of rules.  The only
-shuffles are the grouped count behind repeated_id and the anti join behind
-unknown_project, both keyed by project_id.
+shuffles are the grouped count behind repeated_id and the lookup behind
+unknown_project, both keyed by project_id; the lookup salts hot ids.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carbonlens.functions.dates import parse_iso_utc
 from carbonlens.functions.missing import is_declared_missing
+from carbonlens.operators.join import salted_join
 
 VIOLATION_SCHEMA = ("project_id string, rule string, value string")
 
@@ -63,7 +64,7 @@ def validate_credits(raw: DataFrame, projects: DataFrame) -> DataFrame:
     """
     known = projects.where(F.col("project_id").isNotNull()).select("project_id").distinct() \
         .withColumn("__known", F.lit(True))
-    df = raw.join(known, "project_id", "left")
+    df = salted_join(raw, known, "project_id", "left", "row_ordinal")
     pid = F.col("project_id")
     qty = F.col("quantity").try_cast("double")
     date = F.col("transaction_date").cast("string")
