@@ -119,13 +119,14 @@ def price_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def price_summary_by_type(merged: DataFrame, year: int | None = None) -> DataFrame:
-    """Mean, exact median, min and max price per project type for one year."""
-    return price_stats(filter_year(merged, year), ["project_type"])
+    """Mean, exact median, min and max price per project type for one year, by type."""
+    return price_stats(filter_year(merged, year), ["project_type"]).orderBy("project_type")
 
 
 def price_summary_all_years(merged: DataFrame) -> DataFrame:
     """Price statistics per (implementation_year, project_type), all years at once."""
-    return price_stats(merged, ["implementation_year", "project_type"])
+    return (price_stats(merged, ["implementation_year", "project_type"])
+            .orderBy("implementation_year", "project_type"))
 
 
 def price_box_stats(merged: DataFrame, max_types: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
@@ -177,3 +178,16 @@ def volume_price_sample(merged: DataFrame, year: int | None = None, n: int = 200
 def project_types(projects: DataFrame) -> DataFrame:
     """Distinct project types over all project rows, NULL included as one row."""
     return projects.select("project_type").distinct()
+
+
+# Display headings of the price table, in the dashboard's language.
+PRICE_REPORT_LABELS = {
+    "avg_price": "Preço Médio", "median_price": "Mediana",
+    "min_price": "Preço Mínimo", "max_price": "Preço Máximo",
+}
+
+
+def rename_report_columns(df: DataFrame, labels: dict | None = None) -> DataFrame:
+    """Rename aggregate columns to display headings (only those present)."""
+    labels = PRICE_REPORT_LABELS if labels is None else labels
+    return df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})

@@ -1,7 +1,8 @@
 """Country totals, classes and their attachment to country outlines.
 
 Country metrics come from one grouped aggregation over project rows, so the
-result has one row per country and is bounded by the number of countries.
+result has one row per country and is bounded by the number of countries;
+reports are ordered by country (a sort of that small result).
 It is joined to the outlines (also one row per country feature) without
 broadcasting anything that grows with the fact data.
 """
@@ -17,13 +18,14 @@ METRICS = {"co2": "co2_reduced", "projects": "project_count"}
 def co2_by_country(projects: DataFrame) -> DataFrame:
     """Sum of co2_reduced per non-null country over all project rows (repeats included)."""
     return (projects.where(F.col("country").isNotNull())
-            .groupBy("country").agg(F.sum("co2_reduced").alias("co2_reduced")))
+            .groupBy("country").agg(F.sum("co2_reduced").alias("co2_reduced")).orderBy("country"))
 
 
 def projects_by_country(projects: DataFrame) -> DataFrame:
     """Distinct non-null project ids per non-null country."""
     return (projects.where(F.col("country").isNotNull())
-            .groupBy("country").agg(F.count_distinct("project_id").alias("project_count")))
+            .groupBy("country").agg(F.count_distinct("project_id").alias("project_count"))
+            .orderBy("country"))
 
 
 def country_metric(projects: DataFrame, metric: str = "co2") -> DataFrame:

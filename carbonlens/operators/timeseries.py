@@ -64,12 +64,12 @@ def monthly_market(credits: DataFrame) -> DataFrame:
     Credits whose project is unknown count; NULL dates drop.  Months between
     the first and last dated month without credits get volume 0 and NULL price.
     """
-    return _fill(monthly_partials(credits))
+    return _fill(monthly_partials(credits)).orderBy("month_end")
 
 
 def monthly_market_from_partials(partials: DataFrame) -> DataFrame:
     """The series from partial monthly aggregates (used by the streaming job)."""
-    return _fill(partials)
+    return _fill(partials).orderBy("month_end")
 
 
 def fill_month_gaps(credits: DataFrame) -> DataFrame:

@@ -42,14 +42,17 @@ def conform_projects(raw: DataFrame) -> DataFrame:
 
 
 def read_projects(spark: SparkSession, path: str, fmt: str = "parquet",
-                  require_country: bool = True) -> DataFrame:
+                  require_country: bool = True, multiline: bool = True) -> DataFrame:
     """Scan the project registry with input_ordinal = zero-based file position.
 
     Repeated rows and repeated ids are kept.  A missing input or required
     column fails naming it.  With ``require_country=False`` a source without a
-    country column is accepted (see ``fallback_country``).
+    country column is accepted (see ``fallback_country``).  CSV descriptions
+    may hold quoted line breaks, so CSV is read with ``multiLine`` by default
+    (one task per file); pass ``multiline=False`` for splittable files.
     """
-    raw = read_input(spark, path, fmt)
+    options = {"multiLine": True} if fmt == "csv" and multiline else {}
+    raw = read_input(spark, path, fmt, **options)
     required = PROJECT_REQUIRED if require_country else tuple(
         c for c in PROJECT_REQUIRED if c != "country")
     require_columns(raw, required, f"projects table {path}")

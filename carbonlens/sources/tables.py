@@ -31,7 +31,9 @@ def read_input(spark: SparkSession, path: str, fmt: str = "parquet", **options)
         raise MissingInputError(f"input not found: {path}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        # Header binding by name, doubled quotes inside quoted fields; every
+        # column is read as text and typed afterwards by name.
+        reader = reader.option("header", True).option("escape", '"').option("inferSchema", False)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)
