@@ -121,3 +121,28 @@ def period_summary(monthly: DataFrame, start=None, end=None) -> DataFrame:
         F.max("volume").cast("long").alias("peak_volume"),
         F.avg("avg_price").alias("avg_price"),
     )
+
+
+def monthly_market_by_type(merged: DataFrame) -> DataFrame:
+    """The gap-filled monthly series per non-null project type, over merged rows.
+
+    Months run from each type's first to its last dated month; empty months
+    inside have volume 0 and NULL price.  The per-(type, month) table is small
+    (types x months), and the gap fill is a ``lead`` within each type.
+    """
+    per = (merged.where(F.col("transaction_date").isNotNull() & F.col("project_type").isNotNull())
+           .groupBy("project_type", _month_start().alias("month_start"))
+           .agg(F.sum("volume").alias("volume_sum"), F.sum("price").alias("price_sum"),
+                F.count("price").alias("price_n")))
+    per = per.withColumn("__next", F.lead("month_start").over(
+        Window.partitionBy("project_type").orderBy("month_start")))
+    last = F.coalesce(F.add_months(F.col("__next"), -1), F.col("month_start"))
+    expanded = per.select("*", F.explode(
+        F.sequence(F.col("month_start"), last, F.expr("interval 1 month"))).alias("__m"))
+    own = F.col("__m") == F.col("month_start")
+    return expanded.select(
+        "project_type",
+        F.last_day("__m").alias("month_end"),
+        F.when(own, F.coalesce(F.col("volume_sum"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("volume"),
+        F.when(own & (F.col("price_n") > 0), F.col("price_sum") / F.col("price_n")).alias("avg_price"),
+    ).orderBy("project_type", "month_end")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonlens.operators import timeseries as ts
-from carbonlens.plans.market import priced_credits
+from carbonlens.plans.market import merged_rows, priced_credits
 from carbonlens.session import work_dir
 from carbonlens.sources.sinks import new_run_id, publish, read_current, write_table
 
@@ -46,3 +46,8 @@ def market_dynamics_report(spark: SparkSession, data_dir: str, start=None, end=N
     write_table(ts.period_summary(monthly, start, end), out_dir, run_id, "summary")
     publish(spark, out_dir, run_id)
     return read_current(spark, out_dir, "series")
+
+
+def monthly_market_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume and mean price per project type, gaps filled within each type."""
+    return ts.monthly_market_by_type(merged_rows(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonlens.functions.dates import DEFAULT_AS_OF
 from carbonlens.operators import geography as geo
+from carbonlens.operators.registry import registry_summary as summarize_registries
 from carbonlens.plans.market import prepared_projects
 from carbonlens.session import work_dir
 from carbonlens.sources.shapes import read_country_shapes
@@ -96,3 +97,8 @@ def country_map_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(geo.country_count(projects), out_dir, run_id, "country_count")
     publish(spark, out_dir, run_id)
     return read_current(spark, out_dir, "report")
+
+
+def registry_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Issuance, retirement and CO2 per registry over all project rows."""
+    return summarize_registries(_projects(spark, data_dir, as_of))

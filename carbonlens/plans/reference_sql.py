@@ -45,6 +45,8 @@ tok_projects AS (
          {_tok('project_id')} AS project_id, {_tok('name')} AS name,
          {_tok('country')} AS country0, {_tok('project_type')} AS project_type,
          CASE WHEN isnan(issued) THEN NULL ELSE issued END AS issued,
+         {_tok('registry')} AS registry,
+         CASE WHEN isnan(retired) THEN NULL ELSE retired END AS retired,
          {_tok('first_issuance_at')} AS iss_raw, {_tok('first_retirement_at')} AS ret_raw
   FROM raw_projects
 ),
@@ -60,7 +62,7 @@ prepared_projects AS (
            ELSE country0 END AS country,
          coalesce({_parse('iss_raw')}, TIMESTAMP '1900-01-01 00:00:00') AS first_issuance_at,
          coalesce({_parse('ret_raw')}, TIMESTAMP '2025-01-01 00:00:00') AS first_retirement_at,
-         coalesce(issued, 0) * 1000.0 AS co2_reduced
+         coalesce(issued, 0) * 1000.0 AS co2_reduced, registry, retired
   FROM tok_projects
 ),
 projects_x AS (
@@ -230,6 +232,31 @@ FROM (
 """
 
 
+MONTHLY_MARKET_BY_TYPE_SQL = MERGED + """,
+per AS (
+  SELECT project_type, date_trunc('month', transaction_date)::DATE AS m, sum(volume) AS volume,
+         avg(price) AS avg_price
+  FROM merged WHERE transaction_date IS NOT NULL AND project_type IS NOT NULL GROUP BY 1, 2
+),
+span AS (
+  SELECT project_type, unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS g
+  FROM per GROUP BY project_type
+)
+SELECT span.project_type, last_day(CAST(g AS DATE)) AS month_end,
+       coalesce(per.volume, 0.0) AS volume, per.avg_price
+FROM span LEFT JOIN per ON per.project_type = span.project_type AND per.m = CAST(g AS DATE)
+"""
+
+REGISTRY_SUMMARY_SQL = PROJECTS_ONLY + """
+SELECT registry, count(DISTINCT project_id) AS projects, count(*) AS project_rows,
+       coalesce(sum(issued), 0) AS issued, coalesce(sum(retired), 0) AS retired,
+       CASE WHEN coalesce(sum(issued), 0) <> 0 THEN coalesce(sum(retired), 0) / coalesce(sum(issued), 0) END
+         AS retired_share,
+       sum(co2_reduced) AS co2_reduced
+FROM projects_x WHERE registry IS NOT NULL GROUP BY registry
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -256,6 +283,8 @@ def all_queries() -> dict[str, str]:
         "emissions_report": EMISSIONS_REPORT_SQL,
         "price_scenario_scoring": PRICE_SCENARIO_SCORING_SQL,
         "stream_monthly_market": MONTHLY_MARKET_SQL,
+        "monthly_market_by_type": MONTHLY_MARKET_BY_TYPE_SQL,
+        "registry_summary": REGISTRY_SUMMARY_SQL,
         "stream_market_overview": MARKET_OVERVIEW_SQL,
         "stream_emissions_by_account": EMISSIONS_REPORT_SQL,
     }

@@ -32,6 +32,8 @@ QUERIES = {
     "emissions_total": emissions.emissions_total,
     "emissions_report": emissions.emissions_report,
     "price_scenario_scoring": pricing.price_scenario_scoring,
+    "monthly_market_by_type": dynamics.monthly_market_by_type,
+    "registry_summary": geography.registry_summary,
 }
 
 TABLES = ("projects", "credits", "activities", "price_scenarios", "emission_factors", "type_labels")
