@@ -62,8 +62,8 @@ def market_overview(merged: DataFrame, grain: str = "transaction") -> DataFrame:
         F.sum("co2_reduced").alias("__co2"),
     )
     if grain == "project":
-        co2 = _co2_once_per_project_row(merged).agg(F.sum("co2_reduced").alias("__co2"))
-        counts = counts.drop("__co2").crossJoin(co2)
+        co2 = _co2_once_per_project_row(merged).select(F.sum("co2_reduced")).scalar()
+        counts = counts.withColumn("__co2", co2)
     return counts.select(
         "projects",
         (F.coalesce(F.col("__co2"), F.lit(0.0)) / F.lit(1_000_000.0)).cast("long").alias("co2_millions"),
@@ -84,8 +84,7 @@ def year_summary(merged: DataFrame, year: int | None = None, grain: str = "trans
         F.sum("co2_reduced").alias("co2"),
     )
     if grain == "project":
-        co2 = _co2_once_per_project_row(rows).agg(F.sum("co2_reduced").alias("co2"))
-        agg = agg.drop("co2").crossJoin(co2)
+        agg = agg.withColumn("co2", _co2_once_per_project_row(rows).select(F.sum("co2_reduced")).scalar())
     return agg.select(
         year_value(merged, year).cast("int").alias("implementation_year"),
         "records", "projects", "avg_price",

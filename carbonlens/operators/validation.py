@@ -41,7 +41,7 @@ def validate_projects(raw: DataFrame) -> DataFrame:
     repeated = (raw.where(F.col("project_id").isNotNull())
                 .groupBy("project_id").agg(F.count(F.lit(1)).alias("__rows"))
                 .where(F.col("__rows") > 1).select("project_id", F.lit(True).alias("__repeated")))
-    df = raw.join(repeated, "project_id", "left")
+    df = salted_join(raw, repeated, "project_id", "left", "input_ordinal")
     iss, ret = F.col("first_issuance_at"), F.col("first_retirement_at")
     piss, pret = parse_iso_utc(iss), parse_iso_utc(ret)
     issued = F.col("issued").try_cast("double")
