@@ -38,6 +38,7 @@ def build_session(master: str | None = None, app_name: str = "carbonlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if profile == "cluster":
         conf.update(CLUSTER_CONF)
