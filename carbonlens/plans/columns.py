@@ -13,7 +13,8 @@ from carbonlens.functions.dates import DEFAULT_AS_OF
 from carbonlens.operators import prepare as prep
 from carbonlens.sources.credits import read_credits
 from carbonlens.sources.projects import read_projects
-from carbonlens.sources.tables import table_path
+from carbonlens.sources.ordinal import with_file_position
+from carbonlens.sources.tables import read_input, table_path
 
 
 def _projects(spark, data_dir):
@@ -35,7 +36,12 @@ def read_credits_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credits(spark, data_dir).select("row_ordinal", "project_id", "quantity", "transaction_date")
+    """The raw credit rows, values untouched, tagged with their file position."""
+    raw = read_input(spark, table_path(data_dir, "credits"))
+    tagged = with_file_position(raw, "row_ordinal")
+    cols = {"project_id": "string", "quantity": "double", "transaction_date": "string"}
+    return tagged.select("row_ordinal", *[
+        (F.col(c).cast(t) if c in raw.columns else F.lit(None).cast(t)).alias(c) for c, t in cols.items()])
 
 
 def normalize_volume(spark: SparkSession, data_dir: str) -> DataFrame:
