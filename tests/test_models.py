@@ -19,6 +19,7 @@ def test_distribution_tails():
 
 
 def test_one_regressor_fit(spark):
+    # made-up observations: price 2, 4, 5, 4, 5 against CO2 1..5
     rows = [(i, i, float(x), 5, None, float(y)) for i, (x, y) in enumerate(zip([1, 2, 3, 4, 5], [2, 4, 5, 4, 5]))]
     merged = spark.createDataFrame(
         rows, "input_ordinal long, row_ordinal long, co2_reduced double, project_duration int, "
@@ -78,11 +79,13 @@ def test_kmeans_fixed_point(spark, sf0001):
 
 
 def test_kmeans_needs_two_points(spark):
+    # a made-up single project
     one = spark.createDataFrame([(1.0, 2)], "co2_reduced double, project_duration int")
     assert segmentation.segment_projects(one).first()["cluster"] is None
 
 
 def test_score_prices(spark):
+    # made-up pricing inputs, including out-of-range and misspelt types
     df = spark.createDataFrame(
         [(1000.0, 10, "Wind"), (1000.0, 10, "Forestry"), (1000.0, 10, "Renewable Energy"),
          (0.0, 1, "Wind"), (None, 10, "Wind"), (1000.0, 40, "forestry"), (-5.0, 10, None)],
@@ -95,6 +98,7 @@ def test_score_prices(spark):
 
 
 def test_emissions(spark):
+    # made-up factor table and activity log, with a repeated row and an unpublished factor
     factors = spark.createDataFrame(
         [("Gasolina (carro)", 2.31, "litros"), ("Diesel (caminhão)", 2.68, "litros"),
          ("Eletricidade (média Brasil)", 0.09, "kWh"), ("Gás Natural (residencial)", 2.02, "m³"),
