@@ -10,6 +10,7 @@ sum of the partials.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +47,25 @@ def priced_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int
     return prepare_credits(conform_credits(with_stream_position(batch, first)))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True):
+def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True,
+         static: DataFrame | None = None):
+    """Start the query; with ``trigger_once`` process what is available and stop.
+
+    ``static`` (the prepared project side of a stream-static join) is cached
+    for the life of the query so micro-batches do not re-read and re-clean
+    it; a lost block is recomputed from its lineage.
+    """
+    if static is not None:
+        static.persist(StorageLevel.MEMORY_AND_DISK)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     q = writer.start()
     if trigger_once:
-        q.awaitTermination()
+        try:
+            q.awaitTermination()
+        finally:
+            if static is not None:
+                static.unpersist()
     return q
 
 
@@ -74,7 +88,8 @@ def run_merge_credits(spark: SparkSession, source_dir: str, projects: DataFrame,
         finally:
             batch.unpersist()
 
-    return _run(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once)
+    return _run(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once,
+                static)
 
 
 def merged_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -123,7 +138,8 @@ def run_market_overview(spark: SparkSession, source_dir: str, projects: DataFram
         finally:
             batch.unpersist()
 
-    return _run(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once)
+    return _run(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once,
+                static)
 
 
 def overview_table(spark: SparkSession, sink: str) -> DataFrame:
