@@ -9,7 +9,7 @@ broadcasting anything that grows with the fact data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 METRICS = {"co2": "co2_reduced", "projects": "project_count"}
@@ -53,14 +53,17 @@ def country_classes(metric: DataFrame, bins: int = 6) -> DataFrame:
     """Equal-width class 1..bins of each country's value between the min and max.
 
     The maximum gets class ``bins``; when all values are equal every country
-    gets class 1.  The bounds are scalar subqueries over the metric table.
+    gets class 1.  The bounds are a window over the whole metric table, which
+    has one row per country, so the countries are aggregated once.
     """
-    lo = metric.select(F.min("value")).scalar()
-    hi = metric.select(F.max("value")).scalar()
-    width = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((F.col("value") - lo) / width).cast("int") + 1
-    cls = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
-    return metric.select("country", "value", cls.cast("int").alias("class"))
+    whole = Window.partitionBy()
+    lo, hi = F.min("value").over(whole), F.max("value").over(whole)
+    withb = metric.select("country", "value", lo.alias("__lo"), hi.alias("__hi"))
+    width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
+    raw = F.floor((F.col("value") - F.col("__lo")) / width).cast("int") + 1
+    cls = (F.when(F.col("__hi") == F.col("__lo"), F.lit(1))
+           .otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins))))
+    return withb.select("country", "value", cls.cast("int").alias("class"))
 
 
 def enrich_country_shapes(shapes: DataFrame, metric: DataFrame) -> DataFrame:

@@ -78,23 +78,24 @@ def country_map_report(spark: SparkSession, data_dir: str, out_dir: str | None =
                        metric: str = "co2", bins: int = 6, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Country metric, its six classes and the enriched outlines, written as one run.
 
+    The per-country table (one row per country) is computed and written
+    first; the outline join, the feature lines, the top country and the
+    country count all read that small table, so projects are scanned once.
     Side outputs: the GeoJSON feature lines, the top country and the country
     count on the same metric.  Returns (id, name, value, class) per outline.
     """
     out_dir = out_dir or f"{work_dir(spark)}/carbonlens/country_map"
     shapes = read_country_shapes(spark, table_path(data_dir, "country_shapes"))
-    projects = _projects(spark, data_dir, as_of)
-    metric_df = geo.country_metric(projects, metric)
-    classes = geo.country_classes(metric_df, bins)
-    enriched = geo.enrich_country_shapes(shapes, classes)
-    report = enriched.select("id", "name", "value", "class")
-    value_col = geo.METRICS[metric]
-    top = geo.top_country(metric_df.withColumnRenamed("value", value_col), value_col)
+    metric_df = geo.country_metric(_projects(spark, data_dir, as_of), metric)
     run_id = new_run_id()
-    write_table(report, out_dir, run_id, "report")
+    classes = spark.read.parquet(write_table(geo.country_classes(metric_df, bins), out_dir, run_id, "classes"))
+    enriched = geo.enrich_country_shapes(shapes, classes)
+    write_table(enriched.select("id", "name", "value", "class"), out_dir, run_id, "report")
     write_lines(geo.feature_lines(enriched).select("line"), out_dir, run_id, "features")
+    value_col = geo.METRICS[metric]
+    top = geo.top_country(classes.select("country", F.col("value").alias(value_col)), value_col)
     write_table(top, out_dir, run_id, "top_country")
-    write_table(geo.country_count(projects), out_dir, run_id, "country_count")
+    write_table(classes.agg(F.count(F.lit(1)).alias("countries")), out_dir, run_id, "country_count")
     publish(spark, out_dir, run_id)
     return read_current(spark, out_dir, "report")
 

@@ -173,3 +173,30 @@ def test_sample_both_sides_of_cap(spark, golden):
     again = explore.volume_price_sample(merged.repartition(5), 2020, n=3).collect()
     assert sorted(capped) == sorted(again)
     assert merged.where(F.col("implementation_year") == 2020).count() == 4
+
+
+def test_country_map_report_side_outputs(spark, golden, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from carbonlens.plans.geography import country_map_report
+    from carbonlens.sources.sinks import read_current
+
+    # made-up outlines for the golden countries plus one without projects
+    shapes = pa.table({
+        "id": ["F1", "F2", "F3"], "type": ["Feature"] * 3,
+        "properties": [{"name": "Brazil", "continent": "Americas"},
+                       {"name": "Vietnam", "continent": "Asia"},
+                       {"name": "France", "continent": "Europe"}],
+        "geometry": ['{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}'] * 3,
+    })
+    pq.write_table(shapes, os.path.join(golden, "country_shapes.parquet"))
+    out = str(tmp_path / "map")
+    report = {r["id"]: (r["value"], r["class"]) for r in country_map_report(spark, golden, out).collect()}
+    assert report == {"F1": (3040000, 6), "F2": (2500000, 5), "F3": (0, None)}
+    assert read_current(spark, out, "top_country").collect()[0][0] == "Brazil"
+    assert read_current(spark, out, "country_count").first()[0] == 4
+    lines = read_current(spark, out, "features", fmt="text").count()
+    assert lines == 3
