@@ -100,7 +100,7 @@ def count_by_type(merged: DataFrame, year: int | None = None, grain: str = "tran
     return rows.groupBy("project_type").agg(F.count(F.lit(1)).alias("records"))
 
 
-def price_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
+def price_stats(rows: DataFrame, keys: list[str], require: str = "project_type") -> DataFrame:
     """avg, exact median, min and max of non-null price per group of ``keys``.
 
     The rows are reduced once to counted (group, price) pairs, range-
@@ -108,7 +108,7 @@ def price_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
     median all come from those pairs, so a large group is spread over many
     tasks by price instead of being merged in one.
     """
-    typed = rows.where(F.col("project_type").isNotNull())
+    typed = rows.where(F.col(require).isNotNull())
     ranked = ranked_values(typed, keys, "price")
     basic = weighted_stats(ranked, keys, "price")
     med = quantiles_from_ranked(ranked, keys, "price", {"median_price": 0.5})
@@ -122,6 +122,12 @@ def price_summary_by_type(merged: DataFrame, year: int | None = None) -> DataFra
     return price_stats(filter_year(merged, year), ["project_type"]).orderBy("project_type")
 
 
+def price_by_registry(merged: DataFrame) -> DataFrame:
+    """Price statistics per (registry, implementation_year) for non-null registries."""
+    return (price_stats(merged, ["registry", "implementation_year"], require="registry")
+            .orderBy("registry", "implementation_year"))
+
+
 def price_summary_all_years(merged: DataFrame) -> DataFrame:
     """Price statistics per (implementation_year, project_type), all years at once."""
     return (price_stats(merged, ["implementation_year", "project_type"])

@@ -22,3 +22,15 @@ def registry_summary(projects: DataFrame) -> DataFrame:
     share = F.when(F.col("issued") != 0, F.col("retired") / F.col("issued"))
     return agg.select("registry", "projects", "project_rows", "issued", "retired",
                       share.alias("retired_share"), "co2_reduced").orderBy("registry")
+
+
+def retired_share_by_type(projects: DataFrame) -> DataFrame:
+    """Per (non-null project type, implementation year): issued and retired credits and
+    the retired share of issued credits (NULL when nothing was issued)."""
+    agg = (projects.where(F.col("project_type").isNotNull())
+           .groupBy("project_type", "implementation_year")
+           .agg(F.coalesce(F.sum("issued"), F.lit(0.0)).alias("issued"),
+                F.coalesce(F.sum("retired"), F.lit(0.0)).alias("retired")))
+    share = F.when(F.col("issued") != 0, F.col("retired") / F.col("issued"))
+    return agg.select("project_type", "implementation_year", "issued", "retired",
+                      share.alias("retired_share")).orderBy("project_type", "implementation_year")

@@ -72,6 +72,11 @@ def price_summary_all_years(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return explore.price_summary_all_years(_merged(spark, data_dir, as_of))
 
 
+def price_by_registry(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean, median, min and max price per registry and implementation year."""
+    return explore.price_by_registry(_merged(spark, data_dir, as_of))
+
+
 def price_box_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return explore.price_box_stats(_merged(spark, data_dir, as_of))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carbonlens.functions.dates import DEFAULT_AS_OF
 from carbonlens.operators import geography as geo
 from carbonlens.operators.registry import registry_summary as summarize_registries
+from carbonlens.operators.registry import retired_share_by_type as retired_shares
 from carbonlens.plans.market import prepared_projects
 from carbonlens.session import work_dir
 from carbonlens.sources.shapes import read_country_shapes
@@ -103,3 +104,8 @@ def country_map_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def registry_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Issuance, retirement and CO2 per registry over all project rows."""
     return summarize_registries(_projects(spark, data_dir, as_of))
+
+
+def retired_share_by_type(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Issued and retired credits and the retired share per project type and year."""
+    return retired_shares(_projects(spark, data_dir, as_of))

@@ -86,7 +86,7 @@ priced_credits AS (
 MERGED = f"""WITH {PREPARED_PROJECTS},
 {PRICED_CREDITS},
 merged AS (
-  SELECT p.input_ordinal, c.row_ordinal, p.project_id, p.name, p.country, p.project_type,
+  SELECT p.input_ordinal, c.row_ordinal, p.project_id, p.name, p.country, p.project_type, p.registry,
          p.implementation_year, p.project_duration, p.co2_reduced, c.volume, c.price, c.transaction_date
   FROM projects_x p JOIN priced_credits c ON p.project_id = c.project_id
 )"""
@@ -257,6 +257,22 @@ FROM projects_x WHERE registry IS NOT NULL GROUP BY registry
 """
 
 
+PRICE_BY_REGISTRY_SQL = MERGED + """
+SELECT registry, implementation_year, avg(price) AS avg_price, median(price) AS median_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM merged WHERE registry IS NOT NULL
+GROUP BY registry, implementation_year
+"""
+
+RETIRED_SHARE_BY_TYPE_SQL = PROJECTS_ONLY + """
+SELECT project_type, implementation_year, coalesce(sum(issued), 0) AS issued,
+       coalesce(sum(retired), 0) AS retired,
+       CASE WHEN coalesce(sum(issued), 0) <> 0 THEN coalesce(sum(retired), 0) / coalesce(sum(issued), 0) END
+         AS retired_share
+FROM projects_x WHERE project_type IS NOT NULL GROUP BY project_type, implementation_year
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -285,6 +301,8 @@ def all_queries() -> dict[str, str]:
         "stream_monthly_market": MONTHLY_MARKET_SQL,
         "monthly_market_by_type": MONTHLY_MARKET_BY_TYPE_SQL,
         "registry_summary": REGISTRY_SUMMARY_SQL,
+        "price_by_registry": PRICE_BY_REGISTRY_SQL,
+        "retired_share_by_type": RETIRED_SHARE_BY_TYPE_SQL,
         "stream_market_overview": MARKET_OVERVIEW_SQL,
         "stream_emissions_by_account": EMISSIONS_REPORT_SQL,
     }

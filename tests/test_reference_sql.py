@@ -34,6 +34,8 @@ QUERIES = {
     "price_scenario_scoring": pricing.price_scenario_scoring,
     "monthly_market_by_type": dynamics.monthly_market_by_type,
     "registry_summary": geography.registry_summary,
+    "price_by_registry": exploration.price_by_registry,
+    "retired_share_by_type": geography.retired_share_by_type,
 }
 
 TABLES = ("projects", "credits", "activities", "price_scenarios", "emission_factors", "type_labels")
