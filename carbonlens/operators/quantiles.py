@@ -62,11 +62,11 @@ def ranked_values(df: DataFrame, keys: list[str], value: str, partitions: int |
     values of the group).  A group whose values are all NULL keeps one pair
     with a NULL value and weight 0.  The pairs are checkpointed.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
               .withColumn("__w", F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("__c"))))
-    ranged = counts.repartitionByRange(parts, *keys, value).sortWithinPartitions(*keys, value)
+    # Without an explicit count AQE sizes the range partitions to the data.
+    ranged = (counts.repartitionByRange(partitions, *keys, value) if partitions
+              else counts.repartitionByRange(*keys, value)).sortWithinPartitions(*keys, value)
     schema = T.StructType(counts.schema.fields + [T.StructField("__pid", T.IntegerType()),
                                                   T.StructField("__cum", T.LongType())])
     numbered = ranged.mapInPandas(_running_counts(keys), schema).persist(StorageLevel.MEMORY_AND_DISK)
