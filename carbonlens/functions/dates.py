@@ -69,11 +69,6 @@ def parse_iso_utc_strict(c: Column, what: str) -> Column:
     return F.when(raw.isNotNull(), F.coalesce(parse_iso_utc(raw), failure.cast("timestamp")))
 
 
-def floor_div(a: Column, b: int) -> Column:
-    """Integer division rounding toward minus infinity."""
-    return (a - F.pmod(a, F.lit(b))).cast("long") / F.lit(b)
-
-
 def utc_day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of the instant, in UTC (floored)."""
     m = F.unix_micros(ts)

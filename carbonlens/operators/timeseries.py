@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from carbonlens.functions.dates import utc_date
 
-_SERIES_SCHEMA = "month_end date, volume double, avg_price double"
-
-
 def _month_start(ts_col: str = "transaction_date"):
     return F.trunc(utc_date(F.col(ts_col)), "month")
 

@@ -15,9 +15,6 @@ from carbonlens.functions.dates import parse_iso_utc
 from carbonlens.functions.missing import is_declared_missing
 from carbonlens.operators.join import salted_join
 
-VIOLATION_SCHEMA = ("project_id string, rule string, value string")
-
-
 def _violations(df: DataFrame, ordinal: str, rules: list[tuple[str, Column, Column]]) -> DataFrame:
     """Unpivot (rule, broken?, value) triples and keep the broken ones."""
     structs = [F.struct(F.lit(name).alias("rule"), broken.alias("broken"),

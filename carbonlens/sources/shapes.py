@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from carbonlens.sources.tables import read_input
 
-SHAPE_COLUMNS = ("id", "type", "name", "continent", "geometry")
-
-
 def flatten_shapes(df: DataFrame) -> DataFrame:
     """id, type, properties.name, properties.continent and the geometry text."""
     props = F.col("properties")

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from carbonlens.functions.distributions import f_upper_p, t_quantile, t_two_sided_p
 from carbonlens.operators import emissions, pricing, regression, segmentation
