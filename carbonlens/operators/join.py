@@ -7,7 +7,8 @@ task.  Here the hot ids are found from a seeded sample of the credit keys
 of a hot id are spread over several salt values by their row_ordinal, and the
 project rows of that id are replicated once per salt value.  The join key
 becomes (project_id, salt), so the hot id is processed by many tasks.  The
-list of hot ids is bounded by 1 / share, so it travels as a literal.
+list of hot ids is bounded (by 1 / share and by MAX_HOT_KEYS), so it is
+broadcast to the tasks as a small table.
 
 Whether the project side is broadcast or shuffled is left to Catalyst and
 AQE, which decide from the measured size against
@@ -21,10 +22,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonlens.functions.lookups import map_literal
 from carbonlens.operators.lookup import broadcast_if_small
 
 _SALT = "__salt"
+_NSALT = "__nsalt"
+# Most keys that get their own salt; lighter keys join unsalted, where AQE's
+# skew handling still splits oversized partitions.
+MAX_HOT_KEYS = 1000
 
 
 _HOT_KEY_MEMO: dict = {}
@@ -55,7 +59,7 @@ def find_hot_keys(df: DataFrame, key: str, share: float, fraction: float = 0.01,
     if row is not None and row["total"]:
         total = row["total"]
         ranked = sorted(row["candidates"], key=lambda r: -r["n"])
-        for cand in ranked[: int(math.ceil(1 / share))]:
+        for cand in ranked[: min(MAX_HOT_KEYS, int(math.ceil(1 / share)))]:
             if cand["n"] >= share * total:
                 hot[cand["k"]] = cand["n"] / total
     _HOT_KEY_MEMO[memo_key] = hot
@@ -89,10 +93,13 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
         hot_keys = _salt_counts(find_hot_keys(fact, key, skew_share), skew_share, max_salt)
     if not hot_keys:
         return fact.join(dim, key, how)
-    salts = map_literal(hot_keys)
-    n_salt = F.coalesce(F.try_element_at(salts, F.col(key)), F.lit(1))
-    f = fact.withColumn(_SALT, F.pmod(F.col(spread_by), n_salt.cast("long")).cast("int"))
-    d = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salt - 1)))
+    key_type = fact.schema[key].dataType.simpleString()
+    hot = F.broadcast(spark.createDataFrame(list(hot_keys.items()), f"{key} {key_type}, {_NSALT} int"))
+    n_salt = F.coalesce(F.col(_NSALT), F.lit(1))
+    f = (fact.join(hot, key, "left")
+         .withColumn(_SALT, F.pmod(F.col(spread_by), n_salt.cast("long")).cast("int")).drop(_NSALT))
+    d = (dim.join(hot, key, "left")
+         .withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salt - 1))).drop(_NSALT))
     out = f.join(d, [key, _SALT], how)
     return out.select(key, *[c for c in fact.columns if c != key],
                       *[c for c in dim.columns if c != key])
