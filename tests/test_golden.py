@@ -200,3 +200,27 @@ def test_country_map_report_side_outputs(spark, golden, tmp_path):
     assert read_current(spark, out, "country_count").first()[0] == 4
     lines = read_current(spark, out, "features", fmt="text").count()
     assert lines == 3
+
+
+def test_prepare_market_tables_runs_replace_and_prune(spark, golden, tmp_path):
+    import os
+
+    from carbonlens.plans.market import MARKET_TABLE_COLUMNS, prepare_market_tables_job
+    from carbonlens.sources.sinks import current_run, read_current
+
+    out = str(tmp_path / "tables")
+    p, c = os.path.join(golden, "projects.parquet"), os.path.join(golden, "credits.parquet")
+    first = prepare_market_tables_job(spark, p, c, out)
+    rows1 = sorted(tuple(r) for r in read_current(spark, out, "merged").select(*MARKET_TABLE_COLUMNS).collect())
+    second = prepare_market_tables_job(spark, p, c, out)
+    assert current_run(spark, out) == second != first
+    rows2 = sorted(tuple(r) for r in read_current(spark, out, "merged").select(*MARKET_TABLE_COLUMNS).collect())
+    assert rows1 == rows2 and len(rows2) == 7
+    assert read_current(spark, out, "credits").count() == 8
+    assert read_current(spark, out, "projects").count() == 6
+    merged = read_current(spark, out, "merged")
+    years = sorted(os.listdir(os.path.join(out, "runs", second, "merged")))
+    assert [y for y in years if y.startswith("implementation_year=")] == [
+        "implementation_year=1900", "implementation_year=2020", "implementation_year=2021"]
+    files_2020 = merged.where("implementation_year = 2020").inputFiles()
+    assert files_2020 and all("implementation_year=2020" in f for f in files_2020)
