@@ -222,5 +222,11 @@ def test_prepare_market_tables_runs_replace_and_prune(spark, golden, tmp_path):
     years = sorted(os.listdir(os.path.join(out, "runs", second, "merged")))
     assert [y for y in years if y.startswith("implementation_year=")] == [
         "implementation_year=1900", "implementation_year=2020", "implementation_year=2021"]
-    files_2020 = merged.where("implementation_year = 2020").inputFiles()
-    assert files_2020 and all("implementation_year=2020" in f for f in files_2020)
+    import contextlib
+    import io
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        merged.where("implementation_year = 2020").explain("formatted")
+    pruned = [line for line in plan.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert pruned and "= 2020" in pruned[0]
+    assert merged.where("implementation_year = 2020").count() == 4
