@@ -115,11 +115,16 @@ def normalize_volume(credits: DataFrame, default: float = DEFAULT_VOLUME) -> Dat
     return out.drop("quantity") if "quantity" in out.columns else out
 
 
-def synthetic_price(credits: DataFrame, ordinal: str = "row_ordinal") -> DataFrame:
+def synthetic_price(credits: DataFrame, ordinal: str = "row_ordinal",
+                    price_col: str | None = None) -> DataFrame:
     """price = volume * 0.1 + 5 + (ordinal mod 100) / 100, in double arithmetic.
 
     Any price column in the input is replaced; NULL volume gives NULL price.
+    A source that records real prices can keep them with ``price_col`` (the
+    name of its price column, NaN as NULL) instead of the synthetic formula.
     """
+    if price_col is not None:
+        return credits.withColumn("price", null_nan(F.col(price_col).cast("double")))
     price = (F.col("volume") * F.lit(0.1) + F.lit(5.0)
              + F.pmod(F.col(ordinal), F.lit(100)) / F.lit(100))
     return credits.withColumn("price", price)
@@ -136,16 +141,17 @@ def parse_transaction_date(credits: DataFrame) -> DataFrame:
         "transaction_date", parse_iso_utc_strict(F.col("transaction_date"), "transaction_date"))
 
 
-def prepare_credits(credits: DataFrame) -> DataFrame:
+def prepare_credits(credits: DataFrame, price_col: str | None = None) -> DataFrame:
     """Priced credit table: row_ordinal, project_id, volume, price, parsed transaction_date.
 
     Nothing is dropped for a NULL or unknown project_id; other input columns
-    pass through after the priced columns.
+    pass through after the priced columns.  ``price_col`` keeps a recorded
+    price instead of the synthetic one.
     """
     out = (credits
            .withColumn("project_id", null_missing("project_id"))
            .transform(normalize_volume)
-           .transform(synthetic_price)
+           .transform(synthetic_price, "row_ordinal", price_col)
            .transform(parse_transaction_date))
     head = ["row_ordinal", "project_id", "volume", "price", "transaction_date"]
     return out.select(*head, *[c for c in out.columns if c not in head])

@@ -230,3 +230,15 @@ def test_prepare_market_tables_runs_replace_and_prune(spark, golden, tmp_path):
     pruned = [line for line in plan.getvalue().splitlines() if line.startswith("PartitionFilters")]
     assert pruned and "= 2020" in pruned[0]
     assert merged.where("implementation_year = 2020").count() == 4
+
+
+def test_recorded_price_can_be_kept(spark):
+    from carbonlens.operators.prepare import prepare_credits
+    # made-up credits that carry their own traded price
+    df = spark.createDataFrame([(0, "A", 10.0, 3.5, None), (1, "A", 20.0, float("nan"), None)],
+                               "row_ordinal long, project_id string, quantity double, traded double, "
+                               "transaction_date string")
+    kept = [r["price"] for r in prepare_credits(df, price_col="traded").orderBy("row_ordinal").collect()]
+    assert kept == [3.5, None]
+    synthetic = [r["price"] for r in prepare_credits(df).orderBy("row_ordinal").collect()]
+    assert synthetic == [6.0, 7.01]
