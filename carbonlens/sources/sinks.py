@@ -60,9 +60,9 @@ def publish(spark: SparkSession, out_dir: str, run_id: str) -> None:
 
 def current_run(spark: SparkSession, out_dir: str) -> str | None:
     """Id of the newest published run, or None when nothing was published."""
-    from carbonlens.sources.tables import _exists
+    from carbonlens.sources.tables import path_exists
     commits = f"{out_dir.rstrip('/')}/_commits"
-    if not _exists(spark, commits):
+    if not path_exists(spark, commits):
         return None
     row = (spark.read.schema("run_id string, committed_at string").json(commits + "/*")
            .orderBy(F.desc("run_id")).select("run_id").first())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,9 +14,13 @@ def table_path(data_dir: str, name: str) -> str:
     return data_dir.rstrip("/") + "/" + name + ".parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the filesystem Spark resolves it against.
+
+    A path without a scheme means the cluster's default filesystem (HDFS, an
+    object store, or the local disk in local mode), so the check goes
+    through Hadoop's FileSystem API rather than the local disk.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -27,7 +29,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_input(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Scan a file-based table, failing with the path named when it is absent."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise MissingInputError(f"input not found: {path}")
     reader = spark.read.format(fmt)
     if fmt == "csv":

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carbonlens.functions.lookups import KG_CO2_PER_TREE
 from carbonlens.operators.emissions import ACTIVITY_COLUMNS, estimate_emissions
 from carbonlens.streaming.batches import commit_batch, committed, is_committed
-from carbonlens.sources.tables import _exists
+from carbonlens.sources.tables import path_exists
 
 _SNAPSHOT_SCHEMA = ("account_id long, activities long, known_activities long, "
                     "emissions_kg double, trees double")
@@ -63,7 +63,7 @@ def emissions_snapshot(spark: SparkSession, sink: str) -> DataFrame:
     """The newest committed per-account table."""
     done = committed(spark, sink)
     last = done.agg(F.max("batch")).first()[0]
-    if last is None or not _exists(spark, f"{sink}/snapshot"):
+    if last is None or not path_exists(spark, f"{sink}/snapshot"):
         return spark.createDataFrame([], _SNAPSHOT_SCHEMA)
     attempt = done.where(F.col("batch") == last).first()["attempt"]
     return spark.read.parquet(f"{sink}/snapshot/batch={last}/attempt={attempt}")

@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonlens.sources.tables import _exists
+from carbonlens.sources.tables import path_exists
 
 _MARKER_SCHEMA = "batch long, attempt string, rows long"
 
@@ -36,14 +36,14 @@ def stream_home(base: str, name: str, source: str) -> str:
 def committed(spark: SparkSession, sink: str) -> DataFrame:
     """(batch, attempt, rows) of committed batches, one attempt per batch."""
     path = f"{sink}/_batches"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], _MARKER_SCHEMA)
     markers = spark.read.schema(_MARKER_SCHEMA).json(path + "/*/*")
     return markers.groupBy("batch").agg(F.min("attempt").alias("attempt"), F.first("rows").alias("rows"))
 
 
 def is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
-    return _exists(spark, f"{sink}/_batches/batch={batch_id}")
+    return path_exists(spark, f"{sink}/_batches/batch={batch_id}")
 
 
 def rows_before(spark: SparkSession, sink: str, batch_id: int) -> int:
@@ -67,7 +67,7 @@ def read_committed(spark: SparkSession, sink: str, name: str, schema: str) -> Da
     """All committed rows of one output (empty with ``schema`` before the first batch)."""
     path = f"{sink}/{name}"
     done = committed(spark, sink).select("batch", "attempt")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     data = spark.read.option("basePath", path).parquet(path + "/*/*")
     return data.join(F.broadcast(done), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
