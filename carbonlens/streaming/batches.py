@@ -10,8 +10,8 @@ repeats.  Nothing is ever deleted.
 Credit prices depend on each row's position in the stream.  A file source
 never splits a file across micro-batches, so the position of a row is
 (rows of all earlier batches) + (rows of earlier files of its batch, by
-name) + (its index in the file).  Each marker records its batch's row
-count, which gives the first term.
+name) + (its index in the file).  Each marker records the running row total
+through its batch, which gives the first term.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from carbonlens.sources.tables import path_exists
 
-_MARKER_SCHEMA = "batch long, attempt string, rows long"
+_MARKER_SCHEMA = "batch long, attempt string, rows long, through long"
 
 
 def stream_home(base: str, name: str, source: str) -> str:
@@ -39,7 +39,8 @@ def committed(spark: SparkSession, sink: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], _MARKER_SCHEMA)
     markers = spark.read.schema(_MARKER_SCHEMA).json(path + "/*/*")
-    return markers.groupBy("batch").agg(F.min("attempt").alias("attempt"), F.first("rows").alias("rows"))
+    return markers.groupBy("batch").agg(F.min("attempt").alias("attempt"), F.first("rows").alias("rows"),
+                                        F.first("through").alias("through"))
 
 
 def is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
@@ -47,18 +48,33 @@ def is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
 
 
 def rows_before(spark: SparkSession, sink: str, batch_id: int) -> int:
-    """Rows of all committed batches before ``batch_id``."""
+    """Rows of all committed batches before ``batch_id``.
+
+    Each marker records the running total, so normally only the previous
+    batch's marker is read; if that batch left no marker, all are summed.
+    """
+    if batch_id == 0:
+        return 0
+    prev = f"{sink}/_batches/batch={batch_id - 1}"
+    if path_exists(spark, prev):
+        row = spark.read.schema(_MARKER_SCHEMA).json(prev + "/*").agg(F.min("through")).first()[0]
+        if row is not None:
+            return int(row)
     r = committed(spark, sink).where(F.col("batch") < batch_id).agg(F.sum("rows")).first()[0]
     return int(r or 0)
 
 
 def commit_batch(spark: SparkSession, sink: str, batch_id: int, outputs: dict[str, DataFrame],
-                 rows: int) -> None:
-    """Write each output of a micro-batch, then its commit marker."""
+                 rows: int, first: int = 0) -> None:
+    """Write each output of a micro-batch, then its commit marker.
+
+    ``first`` is the stream position of the batch's first row; the marker
+    keeps ``first + rows`` as the running total.
+    """
     attempt = uuid.uuid4().hex
     for name, df in outputs.items():
         df.write.mode("errorifexists").parquet(f"{sink}/{name}/batch={batch_id}/attempt={attempt}")
-    marker = spark.createDataFrame([(batch_id, attempt, rows)], _MARKER_SCHEMA)
+    marker = spark.createDataFrame([(batch_id, attempt, rows, first + rows)], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(
         f"{sink}/_batches/batch={batch_id}/attempt={attempt}")
 

@@ -41,10 +41,10 @@ def credit_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parq
                     F.col("_metadata.row_index").alias("__pos")))
 
 
-def priced_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Priced credits of one micro-batch with positions continuing the stream."""
+def priced_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int):
+    """(priced credits of one micro-batch with positions continuing the stream, first position)."""
     first = rows_before(spark, sink, batch_id)
-    return prepare_credits(conform_credits(with_stream_position(batch, first)))
+    return prepare_credits(conform_credits(with_stream_position(batch, first))), first
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True,
@@ -81,10 +81,10 @@ def run_merge_credits(spark: SparkSession, source_dir: str, projects: DataFrame,
         batch = batch.persist()
         try:
             rows = batch.count()
-            credits = priced_batch(spark, sink, batch, batch_id)
+            credits, first = priced_batch(spark, sink, batch, batch_id)
             merged = translate_project_type(join_projects_credits(static, credits), labels, "pt")
             commit_batch(spark, sink, batch_id,
-                         {"merged": merged.select(*STREAM_MERGED_COLUMNS)}, rows)
+                         {"merged": merged.select(*STREAM_MERGED_COLUMNS)}, rows, first)
         finally:
             batch.unpersist()
 
@@ -108,8 +108,8 @@ def run_monthly_market(spark: SparkSession, source_dir: str, sink: str,
         batch = batch.persist()
         try:
             rows = batch.count()
-            partials = timeseries.monthly_partials(priced_batch(spark, sink, batch, batch_id))
-            commit_batch(spark, sink, batch_id, {"monthly": partials}, rows)
+            credits, first = priced_batch(spark, sink, batch, batch_id)
+            commit_batch(spark, sink, batch_id, {"monthly": timeseries.monthly_partials(credits)}, rows, first)
         finally:
             batch.unpersist()
 
@@ -132,9 +132,10 @@ def run_market_overview(spark: SparkSession, source_dir: str, projects: DataFram
         batch = batch.persist()
         try:
             rows = batch.count()
-            merged = join_projects_credits(static, priced_batch(spark, sink, batch, batch_id))
+            credits, first = priced_batch(spark, sink, batch, batch_id)
+            merged = join_projects_credits(static, credits)
             partial = merged.groupBy("project_id", "country").agg(F.sum("co2_reduced").alias("co2"))
-            commit_batch(spark, sink, batch_id, {"overview": partial}, rows)
+            commit_batch(spark, sink, batch_id, {"overview": partial}, rows, first)
         finally:
             batch.unpersist()
 
