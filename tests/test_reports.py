@@ -70,3 +70,20 @@ def test_price_model_report(spark, sf0001, tmp_dir):
     assert read_current(spark, out, "diagnostics").count() == 1
     impacts = {r[0] for r in read_current(spark, out, "factor_impacts").collect()}
     assert impacts == set(fit.terms) - {"intercept"}
+
+
+def test_segmentation_report(spark, sf0001, tmp_dir):
+    from carbonlens.plans import segmentation
+
+    out = tmp_dir + "/seg"
+    rows = segmentation.segmentation_report(spark, sf0001, out_dir=out)
+    assert [f.name for f in rows.schema.fields] == [
+        "project_id", "name", "project_type", "co2_reduced", "project_duration", "cluster", "cluster_label"]
+    pdf = rows.toPandas()
+    profiles = {r["cluster_label"]: r for r in read_current(spark, out, "profiles").collect()}
+    assert sum(r["projects"] for r in profiles.values()) == len(pdf)
+    for label, grp in pdf.groupby("cluster_label"):
+        assert profiles[label]["projects"] == len(grp)
+        assert profiles[label]["total_co2"] == pytest.approx(grp["co2_reduced"].sum())
+    assert set(zip(pdf["cluster"], pdf["cluster_label"])) == {
+        (0, "Cluster 0 (Pequeno Volume)"), (1, "Cluster 1 (Grande Volume)")}
