@@ -4,7 +4,8 @@ Each job streams one table's files from the data folder (the folder is the
 stream source; only files named like the table are picked up), runs to the
 end of the available files, and returns the sink's current content.  Their
 state and progress live under the shared work folder, one folder per job
-and source, so running again resumes where the last run stopped.
+and source (or under ``sink_root``), so running again resumes where the
+last run stopped.
 """
 
 from __future__ import annotations
@@ -19,32 +20,35 @@ from carbonlens.streaming import activities, credits
 from carbonlens.streaming.batches import stream_home
 
 
-def _home(spark, name, data_dir):
-    return stream_home(f"{work_dir(spark)}/carbonlens/streams", name, data_dir)
+def _home(spark, name, data_dir, sink_root=None):
+    return stream_home(sink_root or f"{work_dir(spark)}/carbonlens/streams", name, data_dir)
 
 
-def stream_merge_credits(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    sink = _home(spark, "merge_credits", data_dir)
+def stream_merge_credits(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                         sink_root: str | None = None) -> DataFrame:
+    sink = _home(spark, "merge_credits", data_dir, sink_root)
     credits.run_merge_credits(spark, data_dir, prepared_projects(spark, data_dir, as_of),
                               read_table(spark, data_dir, "type_labels"), sink, "credits*.parquet")
     return credits.merged_table(spark, sink)
 
 
-def stream_monthly_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = _home(spark, "monthly_market", data_dir)
+def stream_monthly_market(spark: SparkSession, data_dir: str, sink_root: str | None = None) -> DataFrame:
+    sink = _home(spark, "monthly_market", data_dir, sink_root)
     credits.run_monthly_market(spark, data_dir, sink, "credits*.parquet")
     return credits.monthly_table(spark, sink)
 
 
-def stream_market_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    sink = _home(spark, "market_overview", data_dir)
+def stream_market_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                           sink_root: str | None = None) -> DataFrame:
+    sink = _home(spark, "market_overview", data_dir, sink_root)
     credits.run_market_overview(spark, data_dir, prepared_projects(spark, data_dir, as_of), sink,
                                 "credits*.parquet")
     return credits.overview_table(spark, sink)
 
 
-def stream_emissions_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = _home(spark, "emissions_by_account", data_dir)
+def stream_emissions_by_account(spark: SparkSession, data_dir: str,
+                                sink_root: str | None = None) -> DataFrame:
+    sink = _home(spark, "emissions_by_account", data_dir, sink_root)
     activities.run_emissions_by_account(spark, data_dir, read_table(spark, data_dir, "emission_factors"),
                                         sink, "activities*.parquet")
     return activities.emissions_snapshot(spark, sink)
