@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.sources.tables import path_exists
@@ -89,16 +89,25 @@ def read_committed(spark: SparkSession, sink: str, name: str, schema: str) -> Da
     return data.join(F.broadcast(done), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
-def with_stream_position(batch: DataFrame, first: int, name: str = "row_ordinal") -> DataFrame:
-    """Row position across micro-batches from the file path and in-file row index.
+def file_offsets(batch: DataFrame, first: int) -> tuple[list[tuple[str, int]], int]:
+    """((file, position of its first row), ...) for a micro-batch, and its row count.
 
-    ``batch`` carries ``__file`` and ``__pos``; files of one batch are ordered
-    by name.  The per-file count table has one row per file of the batch
-    (bounded by maxFilesPerTrigger) and is broadcast.
+    ``batch`` carries ``__file``; files of one batch are ordered by name.
+    One row per file comes back to the driver, bounded by maxFilesPerTrigger.
     """
-    counts = batch.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)) + F.lit(first))
-    out = batch.join(F.broadcast(offsets.select("__file", "__offset")), "__file")
+    counts = sorted((r[0], int(r[1])) for r in batch.groupBy("__file").count().collect())
+    offsets, pos = [], first
+    for name, n in counts:
+        offsets.append((name, pos))
+        pos += n
+    return offsets, pos - first
+
+
+def with_stream_position(batch: DataFrame, offsets: list[tuple[str, int]],
+                         name: str = "row_ordinal") -> DataFrame:
+    """Row position across micro-batches from the per-file offsets and in-file row index."""
+    spark = batch.sparkSession
+    table = F.broadcast(spark.createDataFrame(offsets, "__file string, __offset long"))
+    out = batch.join(table, "__file")
     cols = [c for c in batch.columns if c not in ("__file", "__pos")]
     return out.select((F.col("__offset") + F.col("__pos")).cast("long").alias(name), *cols)

@@ -19,7 +19,7 @@ from carbonlens.operators.join import join_projects_credits, translate_project_t
 from carbonlens.operators.prepare import prepare_credits
 from carbonlens.sources.credits import conform_credits
 from carbonlens.streaming.batches import (
-    commit_batch, is_committed, read_committed, rows_before, with_stream_position,
+    commit_batch, file_offsets, is_committed, read_committed, rows_before, with_stream_position,
 )
 
 STREAM_MERGED_COLUMNS = (
@@ -42,9 +42,11 @@ def credit_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parq
 
 
 def priced_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int):
-    """(priced credits of one micro-batch with positions continuing the stream, first position)."""
+    """(priced credits of one micro-batch with positions continuing the stream,
+    position of its first row, its row count)."""
     first = rows_before(spark, sink, batch_id)
-    return prepare_credits(conform_credits(with_stream_position(batch, first))), first
+    offsets, rows = file_offsets(batch, first)
+    return prepare_credits(conform_credits(with_stream_position(batch, offsets))), first, rows
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True,
@@ -80,8 +82,7 @@ def run_merge_credits(spark: SparkSession, source_dir: str, projects: DataFrame,
             return
         batch = batch.persist()
         try:
-            rows = batch.count()
-            credits, first = priced_batch(spark, sink, batch, batch_id)
+            credits, first, rows = priced_batch(spark, sink, batch, batch_id)
             merged = translate_project_type(join_projects_credits(static, credits), labels, "pt")
             commit_batch(spark, sink, batch_id,
                          {"merged": merged.select(*STREAM_MERGED_COLUMNS)}, rows, first)
@@ -107,8 +108,7 @@ def run_monthly_market(spark: SparkSession, source_dir: str, sink: str,
             return
         batch = batch.persist()
         try:
-            rows = batch.count()
-            credits, first = priced_batch(spark, sink, batch, batch_id)
+            credits, first, rows = priced_batch(spark, sink, batch, batch_id)
             commit_batch(spark, sink, batch_id, {"monthly": timeseries.monthly_partials(credits)}, rows, first)
         finally:
             batch.unpersist()
@@ -131,8 +131,7 @@ def run_market_overview(spark: SparkSession, source_dir: str, projects: DataFram
             return
         batch = batch.persist()
         try:
-            rows = batch.count()
-            credits, first = priced_batch(spark, sink, batch, batch_id)
+            credits, first, rows = priced_batch(spark, sink, batch, batch_id)
             merged = join_projects_credits(static, credits)
             partial = merged.groupBy("project_id", "country").agg(F.sum("co2_reduced").alias("co2"))
             commit_batch(spark, sink, batch_id, {"overview": partial}, rows, first)
