@@ -273,6 +273,66 @@ FROM projects_x WHERE project_type IS NOT NULL GROUP BY project_type, implementa
 """
 
 
+CO2_REDUCED_SQL = PROJECTS_ONLY + """
+SELECT input_ordinal, project_id, co2_reduced FROM projects_x
+"""
+
+NORMALIZE_COUNTRY_SQL = PROJECTS_ONLY + """
+SELECT input_ordinal, project_id, country FROM projects_x
+"""
+
+FILL_PROJECT_DATES_SQL = PROJECTS_ONLY + """
+SELECT input_ordinal, project_id, first_issuance_at, first_retirement_at FROM projects_x
+"""
+
+PROJECT_TYPES_SQL = PROJECTS_ONLY + """
+SELECT DISTINCT project_type FROM projects_x
+"""
+
+YEAR_SUMMARY_PROJECT_GRAIN_SQL = MERGED + """
+SELECT CAST((SELECT max(implementation_year) FROM merged) AS INTEGER) AS implementation_year,
+       count(*) AS records, count(DISTINCT project_id) AS projects, avg(price) AS avg_price,
+       coalesce((SELECT sum(co2_reduced) FROM (
+           SELECT DISTINCT input_ordinal, co2_reduced FROM merged
+           WHERE implementation_year = (SELECT max(implementation_year) FROM merged))), 0) AS co2
+FROM merged WHERE implementation_year = (SELECT max(implementation_year) FROM merged)
+"""
+
+FILTER_YEAR_SQL = MERGED + """
+SELECT input_ordinal, row_ordinal, project_id, project_type, implementation_year, co2_reduced, price
+FROM merged WHERE implementation_year = (SELECT max(implementation_year) FROM merged)
+"""
+
+JOIN_PROJECTS_CREDITS_SQL = MERGED + """
+SELECT input_ordinal, row_ordinal, project_id, country, project_type, implementation_year,
+       project_duration, co2_reduced, volume, price, transaction_date
+FROM merged
+"""
+
+TREE_EQUIVALENT_SQL = """
+SELECT a.activity_id, a.quantity * f.factor AS emissions_kg, a.quantity * f.factor / 22.0 AS trees
+FROM activities a LEFT JOIN emission_factors f ON a.activity = f.activity
+"""
+
+SCORE_PRICES_SQL = PROJECTS_ONLY + """
+SELECT input_ordinal, project_id, greatest(0.0, x) AS predicted_price,
+       coalesce(co2_reduced >= 0 AND project_duration BETWEEN 1 AND 30 AND project_type IS NOT NULL, false)
+         AS in_range
+FROM (
+  SELECT *, -1.2345 + co2_reduced * 0.0005 + project_duration * 0.1234
+            + CASE WHEN project_type = 'Forestry' THEN 0.5678
+                   WHEN project_type = 'Renewable Energy' THEN 0.3456 ELSE 0.0 END AS x
+  FROM projects_x
+)
+"""
+
+PERIOD_BOUNDS_SQL = f"WITH {PRICED_CREDITS}" + """
+SELECT last_day(min(date_trunc('month', transaction_date))::DATE) AS min_date,
+       last_day(max(date_trunc('month', transaction_date))::DATE) AS max_date
+FROM priced_credits WHERE transaction_date IS NOT NULL
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -303,6 +363,16 @@ def all_queries() -> dict[str, str]:
         "registry_summary": REGISTRY_SUMMARY_SQL,
         "price_by_registry": PRICE_BY_REGISTRY_SQL,
         "retired_share_by_type": RETIRED_SHARE_BY_TYPE_SQL,
+        "co2_reduced": CO2_REDUCED_SQL,
+        "normalize_country": NORMALIZE_COUNTRY_SQL,
+        "fill_project_dates": FILL_PROJECT_DATES_SQL,
+        "project_types": PROJECT_TYPES_SQL,
+        "year_summary_project_grain": YEAR_SUMMARY_PROJECT_GRAIN_SQL,
+        "filter_year": FILTER_YEAR_SQL,
+        "join_projects_credits": JOIN_PROJECTS_CREDITS_SQL,
+        "tree_equivalent": TREE_EQUIVALENT_SQL,
+        "score_prices": SCORE_PRICES_SQL,
+        "period_bounds": PERIOD_BOUNDS_SQL,
         "stream_market_overview": MARKET_OVERVIEW_SQL,
         "stream_emissions_by_account": EMISSIONS_REPORT_SQL,
     }

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from carbonlens.plans import dynamics, emissions, exploration, geography, pricing, reference_sql
+from carbonlens.plans import dynamics, emissions, exploration, geography, market, pricing, reference_sql
 from carbonlens.plans import columns
 
 QUERIES = {
@@ -36,6 +36,16 @@ QUERIES = {
     "registry_summary": geography.registry_summary,
     "price_by_registry": exploration.price_by_registry,
     "retired_share_by_type": geography.retired_share_by_type,
+    "co2_reduced": columns.co2_reduced,
+    "normalize_country": columns.normalize_country,
+    "fill_project_dates": columns.fill_project_dates,
+    "project_types": exploration.project_types,
+    "year_summary_project_grain": exploration.year_summary_project_grain,
+    "filter_year": exploration.filter_year,
+    "join_projects_credits": market.join_projects_credits,
+    "tree_equivalent": emissions.tree_equivalent,
+    "score_prices": pricing.score_prices,
+    "period_bounds": dynamics.period_bounds,
 }
 
 TABLES = ("projects", "credits", "activities", "price_scenarios", "emission_factors", "type_labels")
