@@ -9,7 +9,6 @@ occurs once in the corpus can't repeat, so only the other windows are counted.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
