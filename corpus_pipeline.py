@@ -1,10 +1,42 @@
-"""From raw documents to packed training sequences, one stored stage after another."""
+"""From raw documents to packed training sequences, one stored stage after another.
+
+Each stage takes the documents that the stage before kept.  `run` stores
+every result under the session's shared folder, so a lost executor repeats at
+most the stage it worked on.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carbonlens.llm import decontaminate, packing, quality, secrets, shingle_join
+from carbonlens.session import work_dir
+from carbonlens.sources.tables import read_table
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    model = quality.fit_quality(docs, quality.good_documents(read_table(spark, sf_dir, "labels")))
+    return quality.score_quality(docs, model).where("keep").select(docs.columns)
+
+
+def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return shingle_join.keep_one_of_each(docs)
+
+
+def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold passages of the benchmark."""
+    return decontaminate.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
 
-from carbonlens.llm import packing
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace secrets in the texts."""
+    ratios = secrets.train_markov(secrets.labelled_samples(docs))
+    return secrets.redact_secrets(docs, ratios).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -12,9 +44,19 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs)
 
 
-STAGES = [("best-fit packing", pack)]
+STAGES = [
+    ("quality classifier", keep_good),
+    ("n-gram Jaccard join", keep_distinct),
+    ("benchmark decontamination", drop_benchmark),
+    ("secret scans", redact),
+    ("best-fit packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
-    return pack(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"), sf_dir)
+    docs, folder = read_table(spark, sf_dir, "documents"), f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}"
+    for k, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
+        docs = spark.read.parquet(f"{folder}/{k}")
+    return docs
