@@ -6,7 +6,8 @@ into more segments than that bound, so a linked pair agrees in some segments.
 Each document therefore indexes its subset of every segment, and in bands
 where that is cheaper the subsets with one shingle left out as well, for half
 the segments.  A few segments more than needed let each document ignore its
-most frequent signatures without losing a pair.  Candidates are verified
+most frequent signatures, and make a pair share several of the others, without
+losing a pair.  Candidates whose sketches are not too far apart are verified
 exactly, and linked documents form components.
 """
 
@@ -18,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonlens.llm import rolling
@@ -31,6 +32,7 @@ SIMILAR_PERCENT = 80
 # What a signature that many unrelated documents share costs, in signatures written.
 DULL_COST = 20
 _BANDS = 64
+_SKETCH = [f"bits_{k}" for k in range(4)]
 
 
 def shingles(text: str | None, width: int, powers: rolling.Powers) -> np.ndarray:
@@ -49,8 +51,8 @@ def size_bands(percent: int) -> list[tuple[int, int, int, int, bool]]:
     """Size bands such that each pair of similar sets fits into one of them.
 
     Gives the least and largest size, the number of segments, how many
-    signatures a document may ignore, and whether one-deletion subsets are
-    indexed: whichever way is cheaper by the signatures written and those
+    signatures a pair shares beyond the first, and whether one-deletion subsets
+    are indexed: whichever way is cheaper by the signatures written and those
     with so few shingles that many documents share them.
     """
     bands, low = [], 1
@@ -90,6 +92,18 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def shared_signatures(spare: int) -> int:
+    """How many signatures a pair must share; a document ignores the rest of the spare ones."""
+    return 1 + spare // 4
+
+
+def parity_sketch(hashes: np.ndarray) -> list[int]:
+    """Which bins hold an odd number of hashes: sets that differ in d members differ in at most d bins."""
+    bins = (rolling.mix(hashes) >> np.uint64(32)) % np.uint64(64 * len(_SKETCH))
+    odd = np.bincount(bins.astype(np.int64), minlength=64 * len(_SKETCH)) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _per_text(docs: DataFrame, schema: str, rows_of) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = rolling.Powers()
@@ -99,8 +113,9 @@ def _per_text(docs: DataFrame, schema: str, rows_of) -> DataFrame:
 
 
 def _describe(ids: pd.Series, sets: list) -> pd.DataFrame:
-    rows = [(len(h), int(rolling.mix(h).sum(dtype=np.uint64).view(np.int64))) for h in (s() for s in sets)]
-    return pd.DataFrame(rows, columns=["n_shingles", "content"]).assign(doc_id=ids.array)
+    rows = [(len(h), int(rolling.mix(h).sum(dtype=np.uint64).view(np.int64)), *parity_sketch(h))
+            for h in (s() for s in sets)]
+    return pd.DataFrame(rows, columns=["n_shingles", "content", *_SKETCH]).assign(doc_id=ids.array)
 
 
 def _index(ids: pd.Series, sets: list) -> pd.DataFrame:
@@ -132,12 +147,36 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return labels
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _may_link(a: str, b: str) -> Column:
+    """Whether sizes and sketches allow the similarity: a bound on the members in one set only."""
+    size = lambda k: F.col(f"{k}.n_shingles")
+    bins = sum(F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in _SKETCH)
+    differ = F.greatest(F.abs(size(a) - size(b)), bins)
+    return differ * (100 + SIMILAR_PERCENT) <= (size(a) + size(b)) * (100 - SIMILAR_PERCENT)
+
+
+def _sharing_enough(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of rows (a, b, sig) that share as many signatures of a band as links do."""
+    least = F.array(*[F.lit(shared_signatures(band[3])) for band in size_bands(SIMILAR_PERCENT)])
+    return (pairs.groupBy("a", "b", _band().alias("band")).agg(F.count("*").alias("n"))
+            .where(F.col("n") >= F.get(least, F.col("band"))).select("a", "b").distinct())
+
+
+def _band() -> Column:
+    return F.col("sig").bitwiseAND(_BANDS - 1).cast("int")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    pairs = pairs.checkpoint()
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = _per_text(docs.join(broadcast_if_small(named), "doc_id", "left_semi"),
+                     "doc_id bigint, hashes array<bigint>", _hashes).dropDuplicates(["doc_id"])
     side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("hashes").alias(f"set_{k}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .where(100 * both >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
+            .where(100 * both >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - both))
+            .select("a", "b").checkpoint())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -150,7 +189,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one document.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    every = _per_text(docs, "n_shingles bigint, content bigint, doc_id bigint", _describe).checkpoint()
+    every = _per_text(docs, ", ".join(f"{c} bigint" for c in ["n_shingles", "content", *_SKETCH, "doc_id"]),
+                      _describe).checkpoint()
     some = every.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = some.groupBy("n_shingles", "content").agg(F.min("doc_id").alias("first"))
     same = some.join(first, ["n_shingles", "content"]).select("doc_id", "first").distinct().checkpoint()
@@ -159,45 +199,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = docs.where("doc_id IS NOT NULL").join(
         broadcast_if_small(same.where("doc_id <> first").select("doc_id")), "doc_id", "left_anti")
     index = _per_text(distinct, "sig bigint, doc_id bigint", _index)
-    often = index.groupBy("sig").agg(F.count("*").alias("n")).where("n > 1")
-    spare = F.array(*[F.lit(b[3]) for b in size_bands(SIMILAR_PERCENT)])
-    band = F.col("sig").bitwiseAND(_BANDS - 1).cast("int")
+    by_sig = Window.partitionBy("sig")
+    ignored = F.array(*[F.lit(b[3] + 1 - shared_signatures(b[3])) for b in size_bands(SIMILAR_PERCENT)])
     by_use = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "sig")))
-    members = (index.join(often, "sig").groupBy("doc_id", band.alias("band")).agg(by_use.alias("sigs"))
-               .withColumn("spare", F.get(spare, F.col("band")))
-               .where(F.size("sigs") > F.col("spare"))
-               .select("doc_id", F.slice("sigs.sig", F.col("spare") + 1, F.size("sigs")).alias("sigs")).checkpoint())
-    wanted = members.select("doc_id").distinct()
-    sets = _per_text(distinct.join(broadcast_if_small(wanted), "doc_id", "left_semi"),
-                     "doc_id bigint, hashes array<bigint>", _hashes).dropDuplicates(["doc_id"])
-
-    def by_leader(grouped: DataFrame, order: Column) -> DataFrame:
-        """Pairs of each signature's first document with its documents of other components."""
-        lead = grouped.groupBy("sig").agg(F.min(F.struct(order.alias("o"), "doc_id", "component_id")).alias("lead"))
-        return grouped.join(lead, "sig").where("component_id <> lead.component_id").select(
-            F.least("doc_id", "lead.doc_id").alias("a"), F.greatest("doc_id", "lead.doc_id").alias("b")).distinct()
-
-    # Most links show between a family's first document and the others, by a
-    # few signatures; what is still apart meets other leaders, then everyone
-    # that shares a signature.
-    few = members.select("doc_id", F.explode(F.slice(F.array_sort("sigs"), 1, 4)).alias("sig"))
-    links = _verified(by_leader(few.withColumn("component_id", F.col("doc_id")), F.lit(0)), sets).checkpoint()
-    labels = components(wanted, links)
-    for last in (False, True):
-        grouped = members.select("doc_id", F.explode("sigs").alias("sig")).join(labels, "doc_id")
-        apart = grouped.groupBy("sig").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
-        grouped = grouped.join(apart.where("x < y").select("sig"), "sig", "left_semi").checkpoint()
-        if last:
-            a, b = grouped.alias("a"), grouped.alias("b")
-            pairs = a.join(b, (F.col("a.sig") == F.col("b.sig")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-                           & (F.col("a.component_id") != F.col("b.component_id"))).select(
-                F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-        else:
-            pairs = by_leader(grouped, F.xxhash64("sig", "doc_id"))
-        more = _verified(pairs, sets).checkpoint()
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = components(wanted, links)
+    sketches = some.dropDuplicates(["doc_id"]).select("doc_id", F.struct("n_shingles", *_SKETCH).alias("sketch"))
+    members = (index.withColumn("n", F.count("*").over(by_sig)).where("n > 1")
+               .groupBy("doc_id", _band().alias("band")).agg(by_use.alias("sigs"))
+               .withColumn("ignored", F.get(ignored, F.col("band")))
+               .where(F.size("sigs") > F.col("ignored"))
+               .select("doc_id", F.slice("sigs.sig", F.col("ignored") + 1, F.size("sigs")).alias("sigs"))
+               .join(sketches, "doc_id").checkpoint())
+
+    # Most links show between a family's first document and the others.
+    lead = F.min(F.struct("doc_id", "sketch")).over(by_sig)
+    led = (members.select("doc_id", "sketch", F.explode("sigs").alias("sig")).withColumn("lead", lead)
+           .where((F.col("lead.doc_id") < F.col("doc_id")) & _may_link("lead.sketch", "sketch"))
+           .select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"), "sig"))
+    links = _verified(_sharing_enough(led), distinct)
+    labels = components(members.select("doc_id").distinct(), links)
+
+    # What is still apart meets everyone that shares its signatures.
+    apart = (members.join(labels, "doc_id").select("doc_id", "component_id", "sketch", F.explode("sigs").alias("sig"))
+             .withColumn("least", F.min("component_id").over(by_sig))
+             .withColumn("most", F.max("component_id").over(by_sig)).where("least < most").drop("least", "most"))
+    a, b = apart.alias("a"), apart.alias("b")
+    met = a.join(b, (F.col("a.sig") == F.col("b.sig")) & (F.col("a.doc_id") < F.col("b.doc_id"))
+                 & (F.col("a.component_id") != F.col("b.component_id")) & _may_link("a.sketch", "b.sketch"))
+    more = _verified(_sharing_enough(met.select(
+        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.sig").alias("sig"))), distinct)
+    if not more.isEmpty():
+        labels = components(labels.select("doc_id"), links.union(more))
     found = same.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "doc_id", F.coalesce("component_id", "first").alias("component_id"))
     return every.join(found, "doc_id", "left").select(
