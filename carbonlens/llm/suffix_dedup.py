@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonlens.llm import rolling
@@ -155,10 +155,11 @@ def remove_earlier_strings(docs: DataFrame, length: int = STRING_BYTES, part: in
               .join(broadcast_if_small(copies), ["doc_id", "content"], "left_anti").select("doc_id", "text"))
 
     anchors = _anchor_rows(single, length, part)
-    often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = (anchors.join(often, "anchor", "left_semi").groupBy(F.col("doc_id").alias("of"))
+    uses = F.count("*").over(Window.partitionBy("anchor"))
+    shared = (anchors.withColumn("uses", uses).where("uses > 1").groupBy(F.col("doc_id").alias("of"))
               .agg(F.collect_list("anchor").alias("anchors")).checkpoint())
-    stretches = _stretches(single.join(shared, single["doc_id"] == shared["of"]).select("doc_id", "text", "anchors"),
+    # An outer join, so that the last join below can use the same shuffle of the texts.
+    stretches = _stretches(docs.join(shared, docs["doc_id"] == shared["of"], "left").select("doc_id", "text", "anchors"),
                            length, part)
     distinct = stretches.groupBy("lead", "stretch").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     key = [F.xxhash64("stretch").alias("key"), F.octet_length("stretch").alias("size")]
