@@ -46,6 +46,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that a stream reads to see exactly one table, be it a file or a folder."""
+    path = table_path(data_dir, name)
+    if not path_exists(spark, path):
+        raise MissingInputError(f"input not found: {path}")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path, "*.parquet") if fs.getFileStatus(hpath).isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def require_columns(df: DataFrame, columns, what: str) -> None:
     """Fail naming every required column that the table lacks."""
     missing = [c for c in columns if c not in df.columns]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carbonlens.functions.lookups import KG_CO2_PER_TREE
 from carbonlens.operators.emissions import ACTIVITY_COLUMNS, estimate_emissions
-from carbonlens.streaming.batches import commit_batch, committed, is_committed
+from carbonlens.streaming.batches import commit_batch, committed
 from carbonlens.sources.tables import path_exists
 
 _SNAPSHOT_SCHEMA = ("account_id long, activities long, known_activities long, "
@@ -42,8 +42,6 @@ def run_emissions_by_account(spark: SparkSession, source_dir: str, factors: Data
     )
 
     def handle(snapshot: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, sink, batch_id):
-            return
         out = snapshot.select(
             "account_id", "activities", "known_activities",
             F.coalesce(F.col("emissions_kg"), F.lit(0.0)).alias("emissions_kg"),

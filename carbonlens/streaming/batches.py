@@ -2,10 +2,10 @@
 
 A micro-batch handler writes its output under
 ``<sink>/data/batch=<id>/attempt=<uuid>`` and then a commit marker under
-``<sink>/_batches/batch=<id>/attempt=<uuid>``.  A batch that already has a
-marker is skipped when Spark replays it after a restart, and readers only
-see committed attempts, so a stop at any point leaves neither gaps nor
-repeats.  Nothing is ever deleted.
+``<sink>/_batches/batch=<id>/attempt=<uuid>``.  A batch that Spark replays
+after a restart is written again as another attempt, and readers see one
+attempt of each batch whose marker is complete, so a stop at any point leaves
+neither gaps nor repeats.  Nothing is ever deleted.
 
 Credit prices depend on each row's position in the stream.  A file source
 never splits a file across micro-batches, so the position of a row is
@@ -35,16 +35,16 @@ def stream_home(base: str, name: str, source: str) -> str:
 
 def committed(spark: SparkSession, sink: str) -> DataFrame:
     """(batch, attempt, rows) of committed batches, one attempt per batch."""
-    path = f"{sink}/_batches"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _MARKER_SCHEMA)
-    markers = spark.read.schema(_MARKER_SCHEMA).json(path + "/*/*")
-    return markers.groupBy("batch").agg(F.min("attempt").alias("attempt"), F.first("rows").alias("rows"),
-                                        F.first("through").alias("through"))
+    one = F.min(F.struct("attempt", "rows", "through")).alias("one")
+    return _markers(spark, f"{sink}/_batches").groupBy("batch").agg(one).select("batch", "one.*")
 
 
-def is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{sink}/_batches/batch={batch_id}")
+def _markers(spark: SparkSession, path: str) -> DataFrame:
+    """The complete markers below a folder; those of a stopped write hold no row yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _MARKER_SCHEMA)
+    reader = spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", True)
+    return reader.json(path).where("batch IS NOT NULL AND attempt IS NOT NULL")
 
 
 def rows_before(spark: SparkSession, sink: str, batch_id: int) -> int:
@@ -55,11 +55,9 @@ def rows_before(spark: SparkSession, sink: str, batch_id: int) -> int:
     """
     if batch_id == 0:
         return 0
-    prev = f"{sink}/_batches/batch={batch_id - 1}"
-    if path_exists(spark, prev):
-        row = spark.read.schema(_MARKER_SCHEMA).json(prev + "/*").agg(F.min("through")).first()[0]
-        if row is not None:
-            return int(row)
+    through = _markers(spark, f"{sink}/_batches/batch={batch_id - 1}").agg(F.min("through")).first()[0]
+    if through is not None:
+        return int(through)
     r = committed(spark, sink).where(F.col("batch") < batch_id).agg(F.sum("rows")).first()[0]
     return int(r or 0)
 
@@ -93,7 +91,7 @@ def file_offsets(batch: DataFrame, first: int) -> tuple[list[tuple[str, int]], i
     """((file, position of its first row), ...) for a micro-batch, and its row count.
 
     ``batch`` carries ``__file``; files of one batch are ordered by name.
-    One row per file comes back to the driver, bounded by maxFilesPerTrigger.
+    One row per file comes back to the driver, bounded by the batch's file list.
     """
     counts = sorted((r[0], int(r[1])) for r in batch.groupBy("__file").count().collect())
     offsets, pos = [], first

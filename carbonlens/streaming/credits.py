@@ -19,7 +19,7 @@ from carbonlens.operators.join import join_projects_credits, translate_project_t
 from carbonlens.operators.prepare import prepare_credits
 from carbonlens.sources.credits import conform_credits
 from carbonlens.streaming.batches import (
-    commit_batch, file_offsets, is_committed, read_committed, rows_before, with_stream_position,
+    commit_batch, file_offsets, read_committed, rows_before, with_stream_position,
 )
 
 STREAM_MERGED_COLUMNS = (
@@ -30,13 +30,17 @@ _PARTIAL_SCHEMA = "month_start date, volume_sum double, price_sum double, price_
 
 
 def credit_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                  max_files_per_trigger: int = 100) -> DataFrame:
-    """Credit files as a stream with the file path and in-file row index."""
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Credit files as a stream with the file path and in-file row index.
+
+    Unless told otherwise, all files that wait form one batch: Spark would
+    deal them to smaller batches by age, while prices follow the name order.
+    """
     sample = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir)
-    return (spark.readStream.schema(sample.schema)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir)
+    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(source_dir)
             .select("*", F.col("_metadata.file_path").alias("__file"),
                     F.col("_metadata.row_index").alias("__pos")))
 
@@ -78,8 +82,6 @@ def run_merge_credits(spark: SparkSession, source_dir: str, projects: DataFrame,
     static = projects
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, sink, batch_id):
-            return
         batch = batch.persist()
         try:
             credits, first, rows = priced_batch(spark, sink, batch, batch_id)
@@ -104,8 +106,6 @@ def run_monthly_market(spark: SparkSession, source_dir: str, sink: str,
                        file_glob: str = "*.parquet", trigger_once: bool = True):
     """Keep per-batch monthly partial aggregates of priced credits."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, sink, batch_id):
-            return
         batch = batch.persist()
         try:
             credits, first, rows = priced_batch(spark, sink, batch, batch_id)
@@ -127,8 +127,6 @@ def run_market_overview(spark: SparkSession, source_dir: str, projects: DataFram
     static = projects
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, sink, batch_id):
-            return
         batch = batch.persist()
         try:
             credits, first, rows = priced_batch(spark, sink, batch, batch_id)

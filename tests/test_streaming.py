@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from carbonlens.operators import explore, timeseries
+from carbonlens.plans import dynamics, streams
 from carbonlens.plans.market import merged_rows, prepared_projects, priced_credits
 from carbonlens.sources.tables import read_table
 from carbonlens.streaming import activities, credits
+from carbonlens.streaming.batches import stream_home
 
 CHUNKS = 4
 
@@ -92,3 +94,21 @@ def test_emissions_stream(spark, sf0001, tmp_dir, stream_src):
     for k, w in want.items():
         assert (got[k]["activities"], got[k]["known_activities"]) == (w["activities"], w["known_activities"])
         assert got[k]["emissions_kg"] == pytest.approx(w["emissions_kg"])
+
+
+def test_stream_of_a_folder_table_after_a_stopped_write(spark, sf0001, tmp_dir):
+    """40 files, older by descending name, beside a table of a like name and a half-written marker."""
+    data, sinks = os.path.join(tmp_dir, "data"), os.path.join(tmp_dir, "sinks")
+    table = os.path.join(data, "credits.parquet")
+    os.makedirs(table)
+    source = os.path.join(sf0001, "credits.parquet")
+    for k, path in enumerate(_split(source, table, "part", 40)):
+        os.utime(path, (1_700_000_000 - k, 1_700_000_000 - k))
+    pq.write_table(pq.read_table(source), os.path.join(data, "credits_backup.parquet"))
+    os.makedirs(stream_home(sinks, "monthly_market", data) + "/_batches/batch=0/attempt=stopped/_temporary")
+    found = streams.stream_monthly_market(spark, data, sink_root=sinks).collect()
+    expected = dynamics.monthly_market(spark, data).collect()
+    assert len(found) == len(expected) > 0
+    for row, other in zip(found, expected):
+        assert row[0] == other[0]
+        assert row[1:] == pytest.approx(other[1:])
