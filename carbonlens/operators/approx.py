@@ -45,9 +45,12 @@ def _exact_when_small(rows: DataFrame, est: DataFrame, keys: list[str], col: str
 def approx_market_overview(merged: DataFrame) -> DataFrame:
     """Headline figures with sketched distinct counts and the exact CO2 total.
 
-    The sketches run first; a count whose estimate is small (at most twice
+    The rows are reduced once to stored (project, country) pairs.  The
+    sketches run first; a count whose estimate is small (at most twice
     EXACT_UP_TO) is then computed exactly, which is cheap because it is small.
     """
+    merged = (merged.groupBy("project_id", "country").agg(F.sum("co2_reduced").alias("co2_reduced"))
+              .checkpoint())
     est = merged.agg(F.approx_count_distinct("project_id", HLL_RSD).alias("projects"),
                      F.approx_count_distinct("country", HLL_RSD).alias("countries")).first()
 

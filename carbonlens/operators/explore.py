@@ -5,7 +5,12 @@ aggregation, so a hot project type or year is combined inside each task
 before the shuffle.  Distinct counts are planned by Spark as a two-level
 aggregation keyed by (group, value), which also spreads hot groups, and
 exact medians and quartiles are range-partitioned by value
-(``quantiles.exact_quantiles``).
+(``quantiles.ranked_values``).
+
+The counts and sums (``available_years``, ``market_overview``, ``year_summary``
+and ``count_by_type``) take merged rows, or the shorter table of
+``join.projects_with_credits``, which gives the same figures without joining
+every transaction.
 """
 
 from __future__ import annotations
@@ -13,11 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonlens.functions.lookups import map_literal
-from carbonlens.operators.lookup import LOOKUP_BROADCAST_ROWS
-from carbonlens.operators.quantiles import (
-    exact_quantiles, quantiles_from_ranked, ranked_values, weighted_stats,
-)
+from carbonlens.operators.lookup import broadcast_if_small
+from carbonlens.operators.quantiles import quantiles_from_ranked, ranked_values, weighted_stats
 
 
 def latest_year(merged: DataFrame) -> Column:
@@ -25,12 +27,14 @@ def latest_year(merged: DataFrame) -> Column:
     return merged.select(F.max("implementation_year")).scalar()
 
 
-def year_value(merged: DataFrame, year: int | None) -> Column:
+def year_value(merged: DataFrame, year: int | Column | None) -> Column:
     """The requested year as a column; the latest year when ``year`` is None."""
+    if isinstance(year, Column):
+        return year
     return latest_year(merged) if year is None else F.lit(int(year))
 
 
-def filter_year(merged: DataFrame, year: int | None = None) -> DataFrame:
+def filter_year(merged: DataFrame, year: int | Column | None = None) -> DataFrame:
     """Merged rows of one implementation year; the latest when ``year`` is None.
 
     The default is planned as a scalar subquery, so nothing runs until the
@@ -45,9 +49,24 @@ def available_years(merged: DataFrame) -> DataFrame:
             .distinct().orderBy(F.desc("implementation_year")))
 
 
-def _co2_once_per_project_row(merged: DataFrame) -> DataFrame:
-    """One row per prepared project row (input_ordinal) present in ``merged``."""
-    return merged.groupBy("input_ordinal").agg(F.first("co2_reduced").alias("co2_reduced"))
+def _counted(rows: DataFrame) -> bool:
+    """Whether the rows are projects with counted transactions rather than merged rows."""
+    return "credit_rows" in rows.columns
+
+
+def _records(rows: DataFrame) -> Column:
+    """Number of transactions that a row stands for."""
+    return F.col("credit_rows") if _counted(rows) else F.lit(1)
+
+
+def _total_co2(rows: DataFrame, grain: str) -> Column:
+    """CO2 per transaction, or once per project row (input_ordinal), as an aggregate."""
+    if grain != "project":
+        return F.sum(F.col("co2_reduced") * _records(rows))
+    if _counted(rows):
+        return F.sum("co2_reduced")
+    once = rows.groupBy("input_ordinal").agg(F.first("co2_reduced").alias("co2_reduced"))
+    return F.max(once.select(F.sum("co2_reduced")).scalar())
 
 
 def market_overview(merged: DataFrame, grain: str = "transaction") -> DataFrame:
@@ -59,11 +78,8 @@ def market_overview(merged: DataFrame, grain: str = "transaction") -> DataFrame:
     counts = merged.agg(
         F.count_distinct("project_id").alias("projects"),
         F.count_distinct("country").alias("countries"),
-        F.sum("co2_reduced").alias("__co2"),
+        _total_co2(merged, grain).alias("__co2"),
     )
-    if grain == "project":
-        co2 = _co2_once_per_project_row(merged).select(F.sum("co2_reduced")).scalar()
-        counts = counts.withColumn("__co2", co2)
     return counts.select(
         "projects",
         (F.coalesce(F.col("__co2"), F.lit(0.0)) / F.lit(1_000_000.0)).cast("long").alias("co2_millions"),
@@ -71,20 +87,18 @@ def market_overview(merged: DataFrame, grain: str = "transaction") -> DataFrame:
     )
 
 
-def year_summary(merged: DataFrame, year: int | None = None, grain: str = "transaction") -> DataFrame:
+def year_summary(merged: DataFrame, year: int | Column | None = None, grain: str = "transaction") -> DataFrame:
     """records, distinct projects, mean price and CO2 for one year (latest by default).
 
     A year without rows gives (year, 0, 0, NULL, 0).
     """
     rows = filter_year(merged, year)
     agg = rows.agg(
-        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum(_records(rows)), F.lit(0)).cast("long").alias("records"),
         F.count_distinct("project_id").alias("projects"),
-        F.avg("price").alias("avg_price"),
-        F.sum("co2_reduced").alias("co2"),
+        (F.try_divide(F.sum("price_sum"), F.sum("priced_rows")) if _counted(rows) else F.avg("price")).alias("avg_price"),
+        _total_co2(rows, grain).alias("co2"),
     )
-    if grain == "project":
-        agg = agg.withColumn("co2", _co2_once_per_project_row(rows).select(F.sum("co2_reduced")).scalar())
     return agg.select(
         year_value(merged, year).cast("int").alias("implementation_year"),
         "records", "projects", "avg_price",
@@ -92,12 +106,12 @@ def year_summary(merged: DataFrame, year: int | None = None, grain: str = "trans
     )
 
 
-def count_by_type(merged: DataFrame, year: int | None = None, grain: str = "transaction") -> DataFrame:
+def count_by_type(merged: DataFrame, year: int | Column | None = None, grain: str = "transaction") -> DataFrame:
     """Per non-null project type: merged rows (or distinct projects with grain='project')."""
     rows = filter_year(merged, year).where(F.col("project_type").isNotNull())
     if grain == "project":
         return rows.groupBy("project_type").agg(F.count_distinct("project_id").alias("projects"))
-    return rows.groupBy("project_type").agg(F.count(F.lit(1)).alias("records"))
+    return rows.groupBy("project_type").agg(F.sum(_records(rows)).cast("long").alias("records"))
 
 
 def price_stats(rows: DataFrame, keys: list[str], require: str = "project_type") -> DataFrame:
@@ -117,7 +131,7 @@ def price_stats(rows: DataFrame, keys: list[str], require: str = "project_type")
         F.col("min").alias("min_price"), F.col("max").alias("max_price"))
 
 
-def price_summary_by_type(merged: DataFrame, year: int | None = None) -> DataFrame:
+def price_summary_by_type(merged: DataFrame, year: int | Column | None = None) -> DataFrame:
     """Mean, exact median, min and max price per project type for one year, by type."""
     return price_stats(filter_year(merged, year), ["project_type"]).orderBy("project_type")
 
@@ -134,38 +148,25 @@ def price_summary_all_years(merged: DataFrame) -> DataFrame:
             .orderBy("implementation_year", "project_type"))
 
 
-def price_box_stats(merged: DataFrame, max_types: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+def price_box_stats(merged: DataFrame) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier count of price per project type.
 
-    Quartiles interpolate linearly between order statistics (exact, range-
-    partitioned).  The per-type fences are a small table (one row per type,
-    checked against ``max_types``) that is shipped to the tasks as map
-    literals, so whiskers and outliers take one more aggregation pass and
-    no join keyed by type.
+    Quartiles interpolate linearly between order statistics.  They, the
+    whiskers and the outliers all come from one table of counted prices, so
+    the merged rows are read once.
     """
     rows = merged.where(F.col("project_type").isNotNull() & F.col("price").isNotNull())
-    quart = exact_quantiles(rows, ["project_type"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = quart.limit(max_types + 1).collect()
-    if len(fences) > max_types:
-        raise ValueError(f"more than {max_types} project types; box statistics need a bounded type set")
-    lo = {r["project_type"]: r["q1"] - 1.5 * (r["q3"] - r["q1"]) for r in fences}
-    hi = {r["project_type"]: r["q3"] + 1.5 * (r["q3"] - r["q1"]) for r in fences}
-    lo_c = F.try_element_at(map_literal(lo), F.col("project_type")) if lo else F.lit(None)
-    hi_c = F.try_element_at(map_literal(hi), F.col("project_type")) if hi else F.lit(None)
-    inside = F.col("price").between(lo_c, hi_c)
-    whiskers = rows.groupBy("project_type").agg(
-        F.min(F.when(inside, F.col("price"))).alias("low"),
-        F.max(F.when(inside, F.col("price"))).alias("high"),
-        F.count_if(~inside).alias("outliers"))
-    spark = merged.sparkSession
-    quart_df = spark.createDataFrame(
-        [(r["project_type"], r["q1"], r["median"], r["q3"]) for r in fences],
-        "project_type string, q1 double, median double, q3 double")
-    return quart_df.join(whiskers, "project_type").select(
-        "project_type", "q1", "median", "q3", "low", "high", "outliers")
-
-
-def volume_price_sample(merged: DataFrame, year: int | None = None, n: int = 2000,
+    ranked = ranked_values(rows, ["project_type"], "price")
+    quart = quantiles_from_ranked(ranked, ["project_type"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("price").between(F.col("q1") - reach, F.col("q3") + reach)
+    return (ranked.join(broadcast_if_small(quart), "project_type").groupBy("project_type", "q1", "median", "q3")
+            .agg(F.min(F.when(inside, F.col("price"))).alias("low"),
+                 F.max(F.when(inside, F.col("price"))).alias("high"),
+                 F.sum(F.when(inside, 0).otherwise(F.col("__w"))).alias("outliers")))
+
+
+def volume_price_sample(merged: DataFrame, year: int | Column | None = None, n: int = 2000,
                         seed: int = 42) -> DataFrame:
     """All of a year's merged rows, or exactly ``n`` distinct rows when there are more.
 

@@ -6,9 +6,9 @@ task.  Here the hot ids are found from a seeded sample of the credit keys
 (sampling only *detects* hot ids; every row is still joined), the credits
 of a hot id are spread over several salt values by their row_ordinal, and the
 project rows of that id are replicated once per salt value.  The join key
-becomes (project_id, salt), so the hot id is processed by many tasks.  The
-list of hot ids is bounded (by 1 / share and by MAX_HOT_KEYS), so it is
-broadcast to the tasks as a small table.
+becomes (project_id, salt), so the hot id is processed by many tasks.  Each
+hot id holds a minimum share of the rows, so there are at most 1 / share of
+them, and they are broadcast to the tasks as a small table.
 
 Whether the project side is broadcast or shuffled is left to Catalyst and
 AQE, which decide from the measured size against
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonlens.functions.lookups import PROJECT_TYPE_PT, recode
@@ -27,10 +27,6 @@ from carbonlens.operators.lookup import broadcast_if_small
 
 _SALT = "__salt"
 _NSALT = "__nsalt"
-# Most keys that get their own salt; lighter keys join unsalted, where AQE's
-# skew handling still splits oversized partitions.
-MAX_HOT_KEYS = 1000
-
 
 _HOT_KEY_MEMO: dict = {}
 
@@ -39,10 +35,9 @@ def find_hot_keys(df: DataFrame, key: str, share: float, fraction: float = 0.01,
                   seed: int = 7, min_support: int = 50) -> dict:
     """Keys holding at least ``share`` of the non-null rows, with their estimated share.
 
-    One pass over a seeded Bernoulli sample of the key column: the sample is
-    grouped by key, and only keys seen at least ``min_support`` times come
-    back to the driver (at most sample size / min_support of them, and the
-    final list is capped at 1 / share).  A key must hold about
+    A seeded Bernoulli sample of the key column is grouped by key, and only
+    keys with that share of it (at most 1 / share of them), seen at least
+    ``min_support`` times, come back to the driver.  A key must hold about
     min_support / fraction rows to be found; smaller tables need no salting.
     The answer only steers the physical plan, so it is memoised per plan.
     """
@@ -50,19 +45,13 @@ def find_hot_keys(df: DataFrame, key: str, share: float, fraction: float = 0.01,
     if memo_key in _HOT_KEY_MEMO:
         return _HOT_KEY_MEMO[memo_key]
     sample = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed)
-    grouped = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    row = grouped.agg(
-        F.sum("n").alias("total"),
-        F.collect_list(F.when(F.col("n") >= min_support, F.struct(F.col(key).alias("k"), "n")))
-        .alias("candidates"),
-    ).first()
-    hot = {}
-    if row is not None and row["total"]:
-        total = row["total"]
-        ranked = sorted(row["candidates"], key=lambda r: -r["n"])
-        for cand in ranked[: min(MAX_HOT_KEYS, int(math.ceil(1 / share)))]:
-            if cand["n"] >= share * total:
-                hot[cand["k"]] = cand["n"] / total
+    grouped = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        total = grouped.agg(F.sum("n")).first()[0] or 0
+        rows = grouped.where(F.col("n") >= max(min_support, share * total)).collect()
+    finally:
+        grouped.unpersist()
+    hot = {r[key]: r["n"] / total for r in rows}
     _HOT_KEY_MEMO[memo_key] = hot
     return hot
 
@@ -107,13 +96,19 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
 
 
 def join_projects_credits(projects: DataFrame, credits: DataFrame, skew_share: float | None = None,
-                          max_salt: int | None = None, hot_keys: dict | None = None) -> DataFrame:
+                          max_salt: int | None = None, hot_keys: dict | None = None,
+                          suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Inner join on equal, non-null project_id; one row per matching pair.
 
     The result carries every project column, then the credit columns other
-    than project_id.  A project id listed on two project rows yields two rows
-    per credit.  Hot project ids are salted (see ``salted_join``).
+    than project_id.  Any other name that both tables have gets the first of
+    ``suffixes`` for the project column and the second for the credit column.  A project id listed
+    on two project rows yields two rows per credit.  Hot project ids are
+    salted (see ``salted_join``).
     """
+    shared = [c for c in projects.columns if c in credits.columns and c != "project_id"]
+    projects = projects.withColumnsRenamed({c: c + suffixes[0] for c in shared})
+    credits = credits.withColumnsRenamed({c: c + suffixes[1] for c in shared})
     p = projects.where(F.col("project_id").isNotNull())
     c = credits.where(F.col("project_id").isNotNull())
     credit_cols = [x for x in credits.columns if x != "project_id"]
@@ -121,6 +116,28 @@ def join_projects_credits(projects: DataFrame, credits: DataFrame, skew_share: f
     return joined.select(*projects.columns, *credit_cols)
 
 
+def credits_per_project(credits: DataFrame) -> DataFrame:
+    """Per project id, its transactions: ``credit_rows``, ``priced_rows`` and ``price_sum``."""
+    return (credits.where(F.col("project_id").isNotNull()).groupBy("project_id")
+            .agg(F.count(F.lit(1)).alias("credit_rows"), F.sum("price").alias("price_sum"),
+                 F.count("price").alias("priced_rows")))
+
+
+def projects_with_credits(projects: DataFrame, credits: DataFrame) -> DataFrame:
+    """Project rows that have transactions, with the figures of ``credits_per_project``.
+
+    Counts and sums over merged rows follow from it, though each id joins once
+    instead of once per transaction, so no id is hot.
+    """
+    return projects.join(credits_per_project(credits), "project_id")
+
+
+def latest_year_with_credits(projects: DataFrame, credits: DataFrame) -> Column:
+    """Largest implementation year of projects that have transactions, as a lazy scalar subquery."""
+    traded = projects.join(credits.select("project_id").distinct(), "project_id", "left_semi")
+    return traded.select(F.max("implementation_year")).scalar()
+
+
 def translate_project_type(merged: DataFrame, labels: DataFrame | None = None, lang: str = "pt",
                            mapping: dict | None = None) -> DataFrame:
     """Add project_type_pt: the display label of the type, else the type itself.

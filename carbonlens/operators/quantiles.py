@@ -10,7 +10,7 @@ values in one hash map.  Here the work is spread by value instead:
 3. each task numbers its rows by a running count per group (pandas over
    Arrow batches, in partition order);
 4. per-(task, group) totals -- at most tasks x groups rows -- are prefix-
-   summed and broadcast, giving every pair its global rank range (the
+   summed and joined back, giving every pair its global rank range (the
    numbered pairs are checkpointed to the shared checkpoint folder, so both
    uses read them once and a lost executor does not recompute the shuffle);
 5. only the pairs covering the ranks a quantile needs survive, and a final
@@ -32,23 +32,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carbonlens.operators.lookup import broadcast_if_small
+
 register_pickle_by_value(sys.modules[__name__])
 
 
+def _rows_of(pdf, keys: list[str], group: list) -> np.ndarray:
+    """Which rows have these key values; missing ones equal each other."""
+    same = np.ones(len(pdf), bool)
+    for k, v in zip(keys, group):
+        same &= (pdf[k].isna() if v is None or v != v else pdf[k] == v).to_numpy(bool)
+    return same
+
+
 def _running_counts(keys: list[str]):
     def run(batches):
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
-        carry_key, carry = None, 0
+        last, carry = None, 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            group = pdf[keys].astype(object).apply(tuple, axis=1) if len(keys) > 1 else pdf[keys[0]]
             cum = pdf.groupby(keys, sort=False, dropna=False)["__w"].cumsum().to_numpy(np.int64)
-            first = group.iloc[0]
-            if carry_key is not None and first == carry_key:
-                cum = cum + np.where((group == first).to_numpy(), carry, 0)
-            carry_key, carry = group.iloc[-1], int(cum[-1])
+            if last is not None:
+                cum = cum + np.where(_rows_of(pdf, keys, last), carry, 0)
+            last, carry = [pdf[k].iloc[-1] for k in keys], int(cum[-1])
             yield pdf.assign(__pid=np.int32(pid), __cum=cum)
     return run
 
@@ -79,7 +87,7 @@ def ranked_values(df: DataFrame, keys: list[str], value: str, partitions: int |
     offsets = totals.select(
         "__pid", *keys, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
         F.sum("__t").over(Window.partitionBy(*keys)).alias("__n"))
-    ranked = local.join(F.broadcast(offsets), ["__pid", *keys])
+    ranked = local.join(broadcast_if_small(offsets), ["__pid", *keys])
     end = F.col("__off") + F.col("__cum")
     return ranked.select(*keys, value, "__c", "__w", (end - F.col("__w")).alias("__start"),
                          end.alias("__end"), "__n")

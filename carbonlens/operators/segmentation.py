@@ -1,11 +1,11 @@
-"""Two-way segmentation of projects by k-means on (CO2 reduced, duration).
+"""Segmentation of projects by k-means on (CO2 reduced, duration).
 
-MLlib's KMeans (k-means|| initialisation, seeded) finds the centres; a
-short Lloyd refinement then runs to an exact fixed point, so that each
+MLlib's KMeans (k-means|| initialisation, seeded) finds starting centres;
+Lloyd steps then run until no project changes its cluster, so that each
 centre is the mean of its members and each project sits with its nearest
-centre.  Each refinement step is one grouped aggregation whose result has k
-rows; only the k centres reach the driver.  Clusters are renumbered by
-ascending centre CO2, which makes the labels independent of the seed.
+centre.  The steps work on distinct points with their counts; each is one
+grouped aggregation of k rows, and only the centres reach the driver.
+Clusters are numbered by ascending centre CO2.
 """
 
 from __future__ import annotations
@@ -41,36 +41,54 @@ def _nearest(centres: list[tuple[float, float]]) -> Column:
     return best_i
 
 
-def _means(points: DataFrame, centres) -> dict[int, tuple[float, float]]:
+def _step(points: DataFrame, before: Column, centres: list[tuple[float, float]]):
+    """Means and sizes of the clusters around ``centres``, and whether any point left its cluster ``before``."""
+    n = F.col("__n")
     rows = (points.withColumn("__c", _nearest(centres)).groupBy("__c")
-            .agg(*[F.avg(f).alias(f) for f in FEATURES]).collect())
-    return {r["__c"]: (r[FEATURES[0]], r[FEATURES[1]]) for r in rows}
+            .agg(*[(F.sum(F.col(f) * n) / F.sum(n)).alias(f) for f in FEATURES], F.sum(n).alias("size"),
+                 F.max(before != F.col("__c")).alias("moved")).collect())
+    means = {r["__c"]: (r[FEATURES[0]], r[FEATURES[1]]) for r in rows}
+    return means, tuple(sorted((r["__c"], r["size"]) for r in rows)), any(r["moved"] for r in rows)
 
 
-def fit_centres(points: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 100,
-                refine_iter: int = 100) -> list[tuple[float, float]]:
-    """k centres, ordered by ascending CO2, at a fixed point of Lloyd's iteration."""
+def fit_centres(points: DataFrame, k: int = 2, seed: int = 42) -> list[tuple[float, float]]:
+    """k centres, ordered by ascending CO2, at a fixed point of Lloyd's iteration.
+
+    ``points`` holds distinct feature pairs with their number of rows, ``__n``.
+    Each step lowers the squared distances, so the iteration ends; should
+    rounding make it return to an earlier state, it ends there.
+    """
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="__features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="__features").fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="__features", weightCol="__n").fit(vec)
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
-    for _ in range(refine_iter):
-        means = _means(points, centres)
-        updated = sorted(means[i] if i in means else centres[i] for i in range(len(centres)))
-        if updated == centres:
-            break
-        centres = updated
-    return centres
+    before, seen = F.lit(-1), set()
+    while True:
+        means, sizes, moved = _step(points, before, centres)
+        state = sizes, tuple(f"{v:.12g}" for c in centres for v in c)
+        if not moved or state in seen:
+            return centres
+        seen.add(state)
+        updated = [means.get(i, c) for i, c in enumerate(centres)]
+        order = sorted(range(len(updated)), key=updated.__getitem__)
+        rank = F.array(*[F.lit(order.index(i)) for i in range(len(order))])
+        before = F.get(rank, _nearest(centres))
+        centres = [updated[i] for i in order]
 
 
 def segment_projects(projects: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
-    """Add ``cluster`` 0..k-1 (by ascending centre CO2); NULL with fewer than two rows."""
-    points = cluster_features(projects).persist(StorageLevel.MEMORY_AND_DISK)
+    """Add ``cluster`` 0..k-1 (by ascending centre CO2); NULL with fewer than two rows.
+
+    With fewer than k distinct points, each of them is a cluster of its own.
+    """
+    rows = cluster_features(projects)
+    points = rows.groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("__n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = points.limit(max(k, 2)).count()
-        if n < 2 or n < k:
-            return points.withColumn("cluster", F.lit(None).cast("int"))
-        centres = fit_centres(points, k, seed)
-        return points.withColumn("cluster", _nearest(centres).cast("int"))
+        few = points.limit(k + 1).collect()
+        if sum(p["__n"] for p in few) < 2:
+            return rows.withColumn("cluster", F.lit(None).cast("int"))
+        centres = (sorted((p[FEATURES[0]], p[FEATURES[1]]) for p in few) if len(few) <= k
+                   else fit_centres(points, k, seed))
+        return rows.withColumn("cluster", _nearest(centres).cast("int"))
     finally:
         points.unpersist(blocking=False)
 

@@ -25,8 +25,10 @@ def _violations(df: DataFrame, ordinal: str, rules: list[tuple[str, Column, Colu
             .select(ordinal, "project_id", F.col("r.rule").alias("rule"), F.col("r.value").alias("value")))
 
 
-def _bad_date(c: Column) -> Column:
-    return c.isNotNull() & ~is_declared_missing(c) & parse_iso_utc(c).isNull()
+def has_bad_date(c: Column) -> Column:
+    """Whether a raw date is given but cannot be read; never NULL."""
+    c = c.cast("string")
+    return F.coalesce(c.isNotNull() & ~is_declared_missing(c) & parse_iso_utc(c).isNull(), F.lit(False))
 
 
 def validate_projects(raw: DataFrame) -> DataFrame:
@@ -45,8 +47,8 @@ def validate_projects(raw: DataFrame) -> DataFrame:
     rules = [
         ("missing_id", F.col("project_id").isNull() | (F.trim(F.col("project_id")) == ""), F.lit(None)),
         ("repeated_id", F.coalesce(F.col("__repeated"), F.lit(False)), F.col("project_id")),
-        ("bad_issuance_date", F.coalesce(_bad_date(iss), F.lit(False)), iss),
-        ("bad_retirement_date", F.coalesce(_bad_date(ret), F.lit(False)), ret),
+        ("bad_issuance_date", has_bad_date(iss), iss),
+        ("bad_retirement_date", has_bad_date(ret), ret),
         ("retirement_before_issuance", F.coalesce(pret < piss, F.lit(False)), F.lit(None)),
         ("missing_issued", issued.isNull() | F.isnan(issued), F.lit(None)),
     ]
@@ -72,6 +74,6 @@ def validate_credits(raw: DataFrame, projects: DataFrame) -> DataFrame:
         ("missing_quantity", qty.isNull() | F.isnan(qty), F.lit(None)),
         ("negative_quantity", F.coalesce(qty < 0, F.lit(False)), F.lit(None)),
         ("missing_date", missing_date, F.lit(None)),
-        ("bad_date", ~missing_date & parse_iso_utc(date).isNull(), date),
+        ("bad_date", has_bad_date(date), date),
     ]
     return _violations(df, "row_ordinal", rules)

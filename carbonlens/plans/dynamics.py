@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonlens.operators import timeseries as ts
 from carbonlens.plans.market import merged_rows, priced_credits
-from carbonlens.session import work_dir
-from carbonlens.sources.sinks import new_run_id, publish, read_current, write_table
+from carbonlens.sources.sinks import default_output, new_run_id, publish, read_run, write_table
 
 
 def monthly_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +37,14 @@ def market_dynamics_report(spark: SparkSession, data_dir: str, start=None, end=N
     written, and both outputs are derived from the written copy.
     """
     ts._check_range(start, end)
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/market_dynamics"
+    out_dir = out_dir or default_output(spark, "market_dynamics", data_dir)
     run_id = new_run_id()
     write_table(ts.monthly_market(priced_credits(spark, data_dir)), out_dir, run_id, "monthly")
     monthly = spark.read.parquet(f"{out_dir}/runs/{run_id}/monthly")
     write_table(ts.filter_period(monthly, start, end), out_dir, run_id, "series")
     write_table(ts.period_summary(monthly, start, end), out_dir, run_id, "summary")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "series")
+    return read_run(spark, out_dir, run_id, "series")
 
 
 def monthly_market_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

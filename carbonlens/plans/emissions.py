@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonlens.functions.lookups import KG_CO2_PER_TREE
 from carbonlens.operators import emissions as em
-from carbonlens.session import work_dir
-from carbonlens.sources.sinks import new_run_id, publish, read_current, write_table
+from carbonlens.sources.sinks import default_output, new_run_id, publish, read_run, write_table
 from carbonlens.sources.tables import read_table
 
 ACTIVITY_OUT = ("activity_id", "account_id", "activity", "quantity")
@@ -42,10 +41,10 @@ def emissions_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The estimates are written first and the account totals are aggregated
     from the written copy, so the log is scanned and joined once.
     """
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/emissions"
+    out_dir = out_dir or default_output(spark, "emissions", data_dir)
     run_id = new_run_id()
     path = write_table(em.estimate_emissions(*_inputs(spark, data_dir)), out_dir, run_id, "estimates")
     per_account = em.emissions_by_account(spark.read.parquet(path), kg_per_tree)
     write_table(per_account, out_dir, run_id, "by_account")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "by_account")
+    return read_run(spark, out_dir, run_id, "by_account")

@@ -10,9 +10,8 @@ from carbonlens.operators import geography as geo
 from carbonlens.operators.registry import registry_summary as summarize_registries
 from carbonlens.operators.registry import retired_share_by_type as retired_shares
 from carbonlens.plans.market import prepared_projects
-from carbonlens.session import work_dir
 from carbonlens.sources.shapes import read_country_shapes
-from carbonlens.sources.sinks import new_run_id, publish, read_current, write_lines, write_table
+from carbonlens.sources.sinks import default_output, new_run_id, publish, read_run, write_lines, write_table
 from carbonlens.sources.tables import table_path
 
 
@@ -64,15 +63,15 @@ def enrich_country_shapes(spark: SparkSession, data_dir: str, metric: str = "co2
 def write_country_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           metric: str = "co2", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write enriched shapes as GeoJSON features, one per line; return (id, line)."""
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/country_features"
+    out_dir = out_dir or default_output(spark, "country_features", data_dir)
     shapes = read_country_shapes_table(spark, data_dir)
     enriched = geo.enrich_country_shapes(shapes, geo.country_metric(_projects(spark, data_dir, as_of), metric))
     lines = geo.feature_lines(enriched)
     run_id = new_run_id()
-    write_table(lines, out_dir, run_id, "features_table")
-    write_lines(lines.select("line"), out_dir, run_id, "features")
+    stored = spark.read.parquet(write_table(lines, out_dir, run_id, "features_table"))
+    write_lines(stored.select("line"), out_dir, run_id, "features")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "features_table")
+    return stored
 
 
 def country_map_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -85,7 +84,7 @@ def country_map_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     Side outputs: the GeoJSON feature lines, the top country and the country
     count on the same metric.  Returns (id, name, value, class) per outline.
     """
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/country_map"
+    out_dir = out_dir or default_output(spark, "country_map", data_dir)
     shapes = read_country_shapes(spark, table_path(data_dir, "country_shapes"))
     metric_df = geo.country_metric(_projects(spark, data_dir, as_of), metric)
     run_id = new_run_id()
@@ -98,7 +97,7 @@ def country_map_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(top, out_dir, run_id, "top_country")
     write_table(classes.agg(F.count(F.lit(1)).alias("countries")), out_dir, run_id, "country_count")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "report")
+    return read_run(spark, out_dir, run_id, "report")
 
 
 def registry_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

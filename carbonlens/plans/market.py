@@ -10,11 +10,10 @@ from carbonlens.functions.dates import DEFAULT_AS_OF
 from carbonlens.operators.join import join_projects_credits as join_projects_credits_op
 from carbonlens.operators.join import translate_project_type as translate
 from carbonlens.operators.prepare import prepare_credits, prepare_projects
-from carbonlens.session import work_dir
 from carbonlens.sources.credits import read_credits
 from carbonlens.sources.projects import read_projects
-from carbonlens.sources.sinks import new_run_id, publish, read_current, write_table
-from carbonlens.sources.tables import read_input, read_table, table_path
+from carbonlens.sources.sinks import default_output, new_run_id, publish, read_run, write_table
+from carbonlens.sources.tables import find_table, read_input, read_table, table_path
 
 MERGED_COLUMNS = (
     "input_ordinal", "row_ordinal", "project_id", "country", "project_type",
@@ -25,18 +24,18 @@ MERGED_COLUMNS = (
 
 def prepared_projects(spark: SparkSession, data_dir: str,
                       as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    return prepare_projects(read_projects(spark, table_path(data_dir, "projects")), as_of)
+    return prepare_projects(read_projects(spark, *find_table(spark, data_dir, "projects")), as_of)
 
 
 def priced_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_credits(read_credits(spark, table_path(data_dir, "credits")))
+    return prepare_credits(read_credits(spark, *find_table(spark, data_dir, "credits")))
 
 
 def merged_rows(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
                 columns: tuple[str, ...] | None = None) -> DataFrame:
     """Prepared projects joined with priced credits (all columns, or ``columns``)."""
     merged = join_projects_credits_op(prepared_projects(spark, data_dir, as_of),
-                                      priced_credits(spark, data_dir))
+                                      priced_credits(spark, data_dir), suffixes=("", "_y"))
     return merged.select(*columns) if columns else merged
 
 
@@ -74,7 +73,7 @@ def build_market_tables(projects_path: str, credits_path: str, labels_path: str
 
 def merge_market_tables(projects: DataFrame, credits: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Merged rows with the display label, in the market-table column order."""
-    merged = translate(join_projects_credits_op(projects, credits), labels, "pt")
+    merged = translate(join_projects_credits_op(projects, credits, suffixes=("", "_y")), labels, "pt")
     extra = [c for c in merged.columns if c not in MARKET_TABLE_COLUMNS and c != "input_ordinal"]
     return merged.select(*MARKET_TABLE_COLUMNS, "input_ordinal", *extra)
 
@@ -105,8 +104,9 @@ def prepare_market_tables_job(spark: SparkSession, projects_path: str, credits_p
 def prepare_market_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Run the preparation job on a data folder and return the written merged table."""
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/market_tables"
-    prepare_market_tables_job(spark, table_path(data_dir, "projects"), table_path(data_dir, "credits"),
-                              out_dir, table_path(data_dir, "type_labels"), as_of)
-    merged = read_current(spark, out_dir, "merged")
+    out_dir = out_dir or default_output(spark, "market_tables", data_dir)
+    projects, fmt = find_table(spark, data_dir, "projects")
+    run_id = prepare_market_tables_job(spark, projects, find_table(spark, data_dir, "credits")[0], out_dir,
+                                       table_path(data_dir, "type_labels"), as_of, fmt)
+    merged = read_run(spark, out_dir, run_id, "merged")
     return merged.select(*MARKET_TABLE_COLUMNS)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonlens.functions.dates import DEFAULT_AS_OF
 from carbonlens.operators import pricing, regression
 from carbonlens.plans.market import merged_rows, prepared_projects
-from carbonlens.session import work_dir
-from carbonlens.sources.sinks import new_run_id, publish, read_current, write_table
+from carbonlens.sources.sinks import default_output, new_run_id, publish, read_run, write_table
 from carbonlens.sources.tables import read_table
 
 _FIT_COLUMNS = ("input_ordinal", "row_ordinal", "project_type", "co2_reduced",
@@ -39,7 +38,7 @@ def factor_impacts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
 def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fit once; write coefficients, quality, diagnostics and factor impacts; return coefficients."""
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/price_model"
+    out_dir = out_dir or default_output(spark, "price_model", data_dir)
     fit = _fit(spark, data_dir, as_of, True)
     coefficients = regression.coefficient_table(spark, fit)
     run_id = new_run_id()
@@ -48,7 +47,7 @@ def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(regression.diagnostics_table(spark, fit), out_dir, run_id, "diagnostics")
     write_table(regression.factor_impacts(coefficients), out_dir, run_id, "factor_impacts")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "coefficients")
+    return read_run(spark, out_dir, run_id, "coefficients")
 
 
 def score_prices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -59,10 +58,10 @@ def score_prices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def price_scenario_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every price scenario; the scored table is written and returned."""
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/price_scenarios"
+    out_dir = out_dir or default_output(spark, "price_scenarios", data_dir)
     scenarios = read_table(spark, data_dir, "price_scenarios").select(
         "scenario_id", "co2_reduced", "project_duration", "project_type")
     run_id = new_run_id()
     write_table(pricing.score_prices(scenarios), out_dir, run_id, "scored")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "scored")
+    return read_run(spark, out_dir, run_id, "scored")

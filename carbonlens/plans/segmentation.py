@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonlens.functions.dates import DEFAULT_AS_OF
 from carbonlens.operators import segmentation as seg
 from carbonlens.plans.market import prepared_projects
-from carbonlens.session import work_dir
-from carbonlens.sources.sinks import new_run_id, publish, read_current, write_table
+from carbonlens.sources.sinks import default_output, new_run_id, publish, read_run, write_table
 
 
 def cluster_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -38,7 +37,7 @@ def segment_profiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 def segmentation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         as_of=DEFAULT_AS_OF) -> DataFrame:
     """Segment every project row, write the assignments and profiles, return the assignments."""
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/segmentation"
+    out_dir = out_dir or default_output(spark, "segmentation", data_dir)
     projects = prepared_projects(spark, data_dir, as_of)
     labelled = seg.label_segments(seg.segment_projects(projects))
     rows = labelled.select("project_id", "name", "project_type", "co2_reduced",
@@ -48,4 +47,4 @@ def segmentation_report(spark: SparkSession, data_dir: str, out_dir: str | None
     path = write_table(rows, out_dir, run_id, "segments")
     write_table(seg.segment_profiles(spark.read.parquet(path)), out_dir, run_id, "profiles")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "segments")
+    return read_run(spark, out_dir, run_id, "segments")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.operators import validation as val
-from carbonlens.session import work_dir
 from carbonlens.sources.ordinal import with_file_position
-from carbonlens.sources.sinks import new_run_id, publish, read_current, write_table
+from carbonlens.sources.sinks import default_output, new_run_id, publish, read_run, write_table
 from carbonlens.sources.tables import read_input, require_columns, table_path
 
 PROJECT_RULE_COLUMNS = ("project_id", "country", "project_type", "issued",
@@ -24,11 +23,11 @@ def validate_projects(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw = read_input(spark, table_path(data_dir, "projects"))
     require_columns(raw, PROJECT_RULE_COLUMNS, "projects table")
     violations = val.validate_projects(with_file_position(raw, "input_ordinal"))
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/validate_projects"
+    out_dir = out_dir or default_output(spark, "validate_projects", data_dir)
     run_id = new_run_id()
     write_table(violations, out_dir, run_id, "violations")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "violations")
+    return read_run(spark, out_dir, run_id, "violations")
 
 
 def validate_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,10 +40,9 @@ def validate_credits(spark: SparkSession, data_dir: str, out_dir: str | None = N
             credits = credits.withColumn(c, F.lit(None).cast(t))
     projects = read_input(spark, table_path(data_dir, "projects")).select("project_id")
     violations = val.validate_credits(credits, projects)
-    out_dir = out_dir or f"{work_dir(spark)}/carbonlens/validate_credits"
+    out_dir = out_dir or default_output(spark, "validate_credits", data_dir)
     run_id = new_run_id()
-    path = write_table(violations, out_dir, run_id, "violations")
-    bad = spark.read.parquet(path).where(F.col("rule") == "bad_date").select("row_ordinal")
-    write_table(credits.join(bad, "row_ordinal", "left_semi"), out_dir, run_id, "quarantine")
+    write_table(violations, out_dir, run_id, "violations")
+    write_table(credits.where(val.has_bad_date(F.col("transaction_date"))), out_dir, run_id, "quarantine")
     publish(spark, out_dir, run_id)
-    return read_current(spark, out_dir, "violations")
+    return read_run(spark, out_dir, run_id, "violations")

@@ -10,12 +10,14 @@ earlier runs stay in place until an operator removes them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonlens.session import work_dir
 from carbonlens.sources.tables import path_exists
 
 
@@ -53,6 +55,16 @@ def write_lines(lines: DataFrame, out_dir: str, run_id: str, table: str) -> str:
     return path
 
 
+def default_output(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job writes unless told otherwise: one shared folder per job and input folder."""
+    return f"{work_dir(spark)}/carbonlens/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def read_run(spark: SparkSession, out_dir: str, run_id: str, table: str) -> DataFrame:
+    """A table that one run wrote, whatever run is current."""
+    return spark.read.parquet(run_path(out_dir, run_id, table))
+
+
 def publish(spark: SparkSession, out_dir: str, run_id: str) -> None:
     """Make ``run_id`` the current run of ``out_dir``."""
     marker = spark.createDataFrame([(run_id, datetime.now(timezone.utc).isoformat())],

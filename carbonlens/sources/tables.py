@@ -27,6 +27,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of a table: ``<name>.csv`` where only that exists, else ``<name>.parquet``."""
+    path = table_path(data_dir, name)
+    as_csv = path.removesuffix("parquet") + "csv"
+    return (as_csv, "csv") if not path_exists(spark, path) and path_exists(spark, as_csv) else (path, "parquet")
+
+
 def read_input(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Scan a file-based table, failing with the path named when it is absent."""
     if not path_exists(spark, path):
@@ -43,7 +50,7 @@ def read_input(spark: SparkSession, path: str, fmt: str = "parquet", **options)
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan table `name` of a data folder."""
-    return read_input(spark, table_path(data_dir, name))
+    return read_input(spark, *find_table(spark, data_dir, name))
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
