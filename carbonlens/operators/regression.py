@@ -163,11 +163,13 @@ def fit_price_model(merged: DataFrame, diagnostics: bool = True) -> PriceModelFi
     """OLS of price on co2_reduced, duration and two type indicators, with intercept.
 
     Observations are merged rows with a price.  A regressor that is constant
-    over the observations is omitted.
+    over the observations is omitted.  Without observations it fails.
     """
     design = design_matrix(merged).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept, n, var_y = _kept_regressors(design)
+        if not n:
+            raise ValueError("the price model needs merged rows with a price; there are none")
         r = tsqr_factor(design, kept)
         p = len(kept) + 1
         rxx, rxy = r[:p, :p], r[:p, p]

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from carbonlens.operators import explore, join, prepare, segmentation
+from carbonlens.operators import explore, join, prepare, regression, segmentation
 from carbonlens.plans import exploration, market, validation
 from carbonlens.sources.sinks import read_current
 from tests.fixtures import CREDITS, PROJECTS, write_golden
@@ -109,3 +109,10 @@ def test_countries_by_position(spark):
     rows = spark.range(3).withColumnRenamed("id", "input_ordinal")
     assert [r["country"] for r in prepare.fallback_country(rows).orderBy("input_ordinal").collect()] == [
         "Brazil", "China", "Brazil"]
+
+
+def test_price_model_without_observations(spark):
+    none = spark.createDataFrame([], "input_ordinal long, row_ordinal long, co2_reduced double, project_duration int, "
+                                     "project_type string, price double")
+    with pytest.raises(ValueError, match="there are none"):
+        regression.fit_price_model(none)
