@@ -3,8 +3,8 @@
 Markup is stripped so that every block element gives one line.  Text lengths
 are summed over sliding windows of lines; the text starts where the sum
 surges and ends where it dives to nothing.  Lines that the markup itself
-marks as menus, notices, comments and the like count as empty, and an article
-element sets where to look.
+marks as menus, notices, comments and the like count as empty.  Lines inside
+article and main elements weigh more and have windows of their own.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from carbonlens.sources.tables import read_table
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
+ARTICLE_WEIGHT = 4
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|([^<]+|<)", re.S)
 
@@ -98,21 +99,39 @@ def page_lines(page: str) -> list[tuple[str, bool, float]]:
     return lines
 
 
+def _text_lines(lines: list[tuple[int, int, float]], in_article: bool) -> list[int]:
+    """Which lines (number, size, share of link text) lie between a surge and a dive.
+
+    In an article the lines that lead up to a surge are text too.  Lines of
+    links are none, except that one alone in an article is a linked heading or
+    the like.
+    """
+    sizes = [size if links < 0.5 else 0 for _, size, links in lines]
+    kept, waiting, surged = [], [], False
+    for i, (line, *_) in enumerate(lines):
+        around = sum(sizes[i:i + WINDOW_LINES])
+        if not around:
+            waiting, surged = [], False
+            continue
+        surged = surged or around >= SURGE_CHARS
+        if (surged or in_article) and (sizes[i] or in_article and all(sizes[max(i - 1, 0):i] + sizes[i + 1:i + 2])):
+            waiting.append(line)
+        if surged:
+            kept += waiting
+            waiting = []
+    return kept
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page, one line per block; empty for a null or empty page."""
     lines = page_lines(page or "")
-    if any(in_article for _, in_article, _ in lines):
-        return "\n".join(text for text, in_article, _ in lines if in_article)
-    sizes = [len(text) if links < 0.5 else 0 for text, _, links in lines]
-    sums = [sum(sizes[i:i + WINDOW_LINES]) for i in range(len(sizes))]
-    if max(sums, default=0) < SURGE_CHARS:  # nothing stands out on a page this short
-        return "\n".join(text for (text, *_), n in zip(lines, sizes) if n)
-    kept, inside = [], False
-    for (text, *_), size, around in zip(lines, sizes, sums):
-        inside = around > 0 if inside else around >= SURGE_CHARS
-        if inside and size:
-            kept.append(text)
-    return "\n".join(kept)
+    kept = sorted(i for inside in (True, False)
+                  for i in _text_lines([(i, len(text) * (ARTICLE_WEIGHT if inside else 1), links)
+                                        for i, (text, in_article, links) in enumerate(lines) if in_article == inside],
+                                       inside))
+    if not kept:  # nothing stands out on a page this short
+        kept = [i for i, (_, _, links) in enumerate(lines) if links < 0.5]
+    return "\n".join(lines[i][0] for i in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -20,6 +20,18 @@ def test_surge_and_dive_without_an_article():
     assert main_text(page).split("\n") == ["Menu", "Title", LONG.strip(), "Short.", LONG.strip()]
 
 
+def test_body_beside_article_teasers():
+    page = f"""<div><h1>Title</h1><p>{LONG}</p></div><article><h2><a href=a>Other story</a></h2><p>Teaser</p></article>
+    <div><p>Short.</p><p>{LONG}</p></div>"""
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), "Short.", LONG.strip()]
+
+
+def test_links_inside_an_article():
+    links = "".join(f"<li><a href={i}>Another story, number {i}</a>" for i in range(5))
+    page = f"<article><h1><a href=x>Title</a></h1><p>{LONG}</p><p>Short.</p><ul>{links}</ul><p>Tags</p></article>"
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), "Short."]
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "x"), (2, "", "x"), (3, "plain text < 3", "x"), (4, "<p>" * 20_000 + "deep", "x"),
              (5, "<script>never closed <p>a", "x"), (6, "<p>" + "word " * 200_000, "x"), (6, "<p>a", "x")]
