@@ -6,6 +6,8 @@ Spark range-partitions the sampled suffixes by those bytes with sampled
 splitters, each bucket sorts its strings by multikey quicksort, and equal
 neighbours show which document had a string first.  Buckets end where the
 leading bytes change, so no equal strings lie on both sides of a boundary.
+Where too many suffixes share their leading bytes for one bucket, as around a
+line that most documents have, their strings are grouped one by one instead.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from carbonlens.sources.tables import read_table
 STRING_BYTES = 50
 ANCHOR_BYTES = 16
 
-# Stretches that a bucket sorts at once, unless more share their leading bytes.
+# Stretches that a bucket sorts at once, and the most that may share an anchor there.
 SORTED_STRETCHES = 50_000
 
 
@@ -36,14 +38,17 @@ def _anchors(data: bytes, length: int, part: int, powers: rolling.Powers) -> tup
 
 
 def _anchor_rows(docs: DataFrame, length: int, part: int) -> DataFrame:
+    """The anchors of each document, and how many stretches each stands for there."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = rolling.Powers()
         for batch in batches:
             texts = [t.encode() for t in batch["text"]]
-            found = [np.unique(_anchors(t, length, part, powers)[1]) for t in texts]
-            yield pd.DataFrame({"anchor": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
-                                "doc_id": batch["doc_id"].repeat([len(f) for f in found]).array})
-    return docs.mapInPandas(run, "anchor bigint, doc_id bigint")
+            every = [_anchors(t, length, part, powers)[1] for t in texts]
+            found = [np.unique(a[np.append(True, a[1:] != a[:-1])], return_counts=True) for a in every]
+            yield pd.DataFrame({"anchor": np.concatenate([np.empty(0, np.uint64), *[a for a, _ in found]]).view(np.int64),
+                                "doc_id": batch["doc_id"].repeat([len(a) for a, _ in found]).array,
+                                "n": np.concatenate([np.empty(0, np.int64), *[n for _, n in found]])})
+    return docs.mapInPandas(run, "anchor bigint, doc_id bigint, n int")
 
 
 def _stretches(docs: DataFrame, length: int, part: int) -> DataFrame:
@@ -53,7 +58,7 @@ def _stretches(docs: DataFrame, length: int, part: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
-                if shared is None:
+                if shared is None or not len(shared):
                     continue
                 data = text.encode()
                 parts, anchors = _anchors(data, length, part, powers)
@@ -134,6 +139,21 @@ def _first_owners(stretches: DataFrame, length: int) -> DataFrame:
             .mapInPandas(run, "stretch binary, begin bigint, end bigint, owner bigint"))
 
 
+def _common_spans(stretches: DataFrame, length: int) -> DataFrame:
+    """Strings of stretches that an earlier document has: doc_id, and where each begins (a) and ends (b).
+
+    Every string is a row of its own, so no task holds all that share an anchor.
+    """
+    last = F.octet_length("stretch") - length
+    strings = (stretches.select("doc_id", "start", "stretch", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+               .select("doc_id", (F.col("start") + F.col("i")).alias("a"),
+                       F.substring("stretch", F.col("i") + 1, F.lit(length)).alias("string")))
+    first = (strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+             .where("owner < latest").select("string", "owner").checkpoint())
+    return (strings.join(broadcast_if_small(first), "string").where("owner < doc_id")
+            .select("doc_id", "a", (F.col("a") + length).alias("b")))
+
+
 def remove_earlier_strings(docs: DataFrame, length: int = STRING_BYTES, part: int = ANCHOR_BYTES) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts in a document of smaller doc_id.
 
@@ -155,19 +175,26 @@ def remove_earlier_strings(docs: DataFrame, length: int = STRING_BYTES, part: in
               .join(broadcast_if_small(copies), ["doc_id", "content"], "left_anti").select("doc_id", "text"))
 
     anchors = _anchor_rows(single, length, part)
-    uses = F.count("*").over(Window.partitionBy("anchor"))
-    shared = (anchors.withColumn("uses", uses).where("uses > 1").groupBy(F.col("doc_id").alias("of"))
-              .agg(F.collect_list("anchor").alias("anchors")).checkpoint())
+    by_anchor = Window.partitionBy("anchor")
+    is_common = F.col("stretches") > SORTED_STRETCHES
+    shared = (anchors.withColumn("uses", F.count("*").over(by_anchor)).withColumn("stretches", F.sum("n").over(by_anchor))
+              .where("uses > 1").groupBy(F.col("doc_id").alias("of"))
+              .agg(F.collect_list(F.when(~is_common, F.col("anchor"))).alias("anchors"),
+                   F.collect_list(F.when(is_common, F.col("anchor"))).alias("common")).checkpoint())
     # An outer join, so that the last join below can use the same shuffle of the texts.
     stretches = _stretches(docs.join(shared, docs["doc_id"] == shared["of"], "left").select("doc_id", "text", "anchors"),
                            length, part)
     distinct = stretches.groupBy("lead", "stretch").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     key = [F.xxhash64("stretch").alias("key"), F.octet_length("stretch").alias("size")]
     owners = _first_owners(distinct, length).select(*key, "begin", "end", "owner")
-    gone = (stretches.select(*key, "doc_id", "start").join(owners, ["key", "size"]).where("owner < doc_id")
-            .groupBy(F.col("doc_id").alias("of"))
-            .agg(F.collect_list(F.struct((F.col("start") + F.col("begin")).alias("a"),
-                                         (F.col("start") + F.col("end") + length - 1).alias("b"))).alias("gone")))
+    spans = (stretches.select(*key, "doc_id", "start").join(owners, ["key", "size"]).where("owner < doc_id")
+             .select("doc_id", (F.col("start") + F.col("begin")).alias("a"),
+                     (F.col("start") + F.col("end") + length - 1).alias("b")))
+    common = shared.where(F.size("common") > 0).select("of", F.col("common").alias("anchors"))
+    if not common.isEmpty():
+        having = docs.join(common, docs["doc_id"] == common["of"]).select("doc_id", "text", "anchors")
+        spans = spans.unionByName(_common_spans(_stretches(having, length, part), length))
+    gone = spans.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("a", "b")).alias("gone"))
 
     @F.pandas_udf("n_removed bigint, n_spans bigint, kept binary")
     def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -186,10 +213,10 @@ def remove_earlier_strings(docs: DataFrame, length: int = STRING_BYTES, part: in
 
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.octet_length("text").cast("bigint").alias("b")))
     copied = copies.select(F.col("doc_id").alias("copy"), F.lit(True).alias("is_copy")).distinct()
-    spans = F.when(F.col("is_copy"), whole).otherwise(F.col("gone"))
+    lost = F.when(F.col("is_copy"), whole).otherwise(F.col("gone"))
     return (docs.join(gone, docs["doc_id"] == gone["of"], "left")
             .join(broadcast_if_small(copied), F.col("doc_id") == F.col("copy"), "left")
-            .withColumn("gone", spans)
+            .withColumn("gone", lost)
             .select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"),
                     cut("text", F.col("gone.a"), F.col("gone.b")).alias("left"))
             .select("doc_id", "n_bytes", "left.*"))

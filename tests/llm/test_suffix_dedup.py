@@ -50,6 +50,22 @@ def test_matches_brute_force(spark, monkeypatch):
     assert sorted((*r[:4], bytes(r["kept"])) for r in got) == brute_force(docs, 20)
 
 
+def test_line_of_many_documents_is_not_sorted_at_once(spark, monkeypatch):
+    sort = suffix_dedup.sort_strings
+
+    def sort_few(data, at, length):
+        assert len(at) < 2_000
+        return sort(data, at, length)
+
+    monkeypatch.setattr(suffix_dedup, "SORTED_STRETCHES", 40)
+    monkeypatch.setattr(suffix_dedup, "sort_strings", sort_few)
+    rng = random.Random(4)
+    noise = lambda: "".join(rng.choice("abcdefghij") for _ in range(30))
+    docs = [(i, noise() + "A line that many documents have" + noise()) for i in range(400)]
+    got = suffix_dedup.remove_earlier_strings(spark.createDataFrame(docs, "doc_id long, text string"), 20, 6).collect()
+    assert sorted((*r[:4], bytes(r["kept"])) for r in got) == brute_force(docs, 20)
+
+
 def test_odd_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.remove_earlier_strings(none).count() == 0
