@@ -13,7 +13,10 @@ import base64
 import os
 import re
 import zlib
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -93,8 +96,77 @@ def cut_into_pieces(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_T
         run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
-def _fillings(sizes: np.ndarray, counts: np.ndarray, room: int, most_waste: int) -> Iterator[tuple[int, ...]]:
-    """Undominated fillings of `room`, least waste first.
+def _fillings(counts: list[int], room: int) -> Iterator[tuple[int, ...]]:
+    """All fillings of `room`, least waste first and then largest piece first.
+
+    Sets of sums are bits of one number; they show which pieces can still
+    reach a sum, so the search has no dead ends.
+    """
+    if counts[room]:  # dominates all others
+        yield (room,)
+        return
+    have = [s for s in range(1, room) if counts[s]]
+    reach = [1]  # sums of the smallest sizes: none, one, two and so on
+    for s in have:
+        sums, left, n = reach[-1], min(counts[s], room // s), 1
+        while left:
+            n = min(n, left)
+            sums |= sums << s * n
+            left, n = left - n, 2 * n
+        reach.append(sums & (2 << room) - 1)
+
+    def exact(total: int, k: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        for j in range(min(k, bisect_right(have, total)), 0, -1):
+            if not reach[j] >> total & 1:
+                return
+            s = have[j - 1]
+            for n in range(min(counts[s], total // s), 0, -1):
+                if reach[j - 1] >> total - n * s & 1:
+                    for rest in exact(total - n * s, j - 1):
+                        yield (s,) * n + rest
+
+    for total in range(room, -1, -1):
+        if reach[-1] >> total & 1:
+            yield from exact(total, len(have))
+
+
+def _is_dominated(filling: tuple[int, ...], waste: int, left: int) -> bool:
+    """Whether a piece that is left (bits of `left`) fits in addition, for a smaller piece or for two."""
+    return (any(left >> a + 1 & (1 << waste) - 1 for a in {0, *filling})
+            or any(left >> a + b & (2 << waste) - 1 for a, b in set(combinations(filling, 2))))
+
+
+def _fewest(counts: np.ndarray, capacity: int) -> int:
+    """A lower bound of the sequences: pieces over half a sequence never share one."""
+    n, size = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
+    half, small = capacity // 2, np.arange(1, capacity // 2 + 1)
+    middle = n[capacity - small] - n[half]  # these have room for pieces of at least `small`
+    free = middle * capacity - (size[capacity - small] - size[half])
+    more = -(-(size[half] - size[small - 1] - free) // capacity)
+    return int(max(n[-1] - n[half] + np.maximum(more, 0).max(initial=0), -(-size[-1] // capacity)))
+
+
+def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Largest piece first, then always the largest that still fits."""
+    counts, plan = counts.copy(), []
+    while counts.any():
+        left, room, filling = counts.copy(), capacity, []
+        while (fits := np.flatnonzero(left[:room + 1])).size:
+            filling.append(int(fits[-1]))
+            left[filling[-1]] -= 1
+            room -= filling[-1]
+        used = np.bincount(filling, minlength=len(counts))
+        times = int((counts[used > 0] // used[used > 0]).min())
+        counts -= times * used
+        plan.append((times, tuple(filling)))
+    return plan
+
+
+def _close_fillings(sizes: np.ndarray, counts: np.ndarray, room: int, most_waste: int) -> Iterator[tuple[int, ...]]:
+    """Fillings of `room` by few pieces, least waste first.
 
     One piece dominates any set of smaller pieces with the same sum, and two
     dominate three, so more pieces are tried only where fewer don't fit.  If
@@ -129,42 +201,15 @@ def _fillings(sizes: np.ndarray, counts: np.ndarray, room: int, most_waste: int)
                 break
     largest = int(have[0])
     counts[largest] -= 1
-    rest = next(_fillings(sizes, counts, room - largest, most_waste))
+    rest = next(_close_fillings(sizes, counts, room - largest, most_waste))
     counts[largest] += 1
     yield (largest, *rest)
 
 
-def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Largest piece first, then always the largest that still fits."""
-    counts, plan = counts.copy(), []
-    while counts.any():
-        left, room, filling = counts.copy(), capacity, []
-        while (fits := np.flatnonzero(left[:room + 1])).size:
-            filling.append(int(fits[-1]))
-            left[filling[-1]] -= 1
-            room -= filling[-1]
-        used = np.bincount(filling, minlength=len(counts))
-        times = int((counts[used > 0] // used[used > 0]).min())
-        counts -= times * used
-        plan.append((times, tuple(filling)))
-    return plan
-
-
-def plan_sequences(pieces_by_length: dict[int, int], capacity: int = SEQUENCE_TOKENS,
-                   nodes: int = SEARCH_NODES) -> list[tuple[int, tuple[int, ...]]]:
-    """Fillings that hold all pieces in as few sequences as found, each with its repetitions.
-
-    Bin completion: the largest piece left opens a sequence, whose undominated
-    fillings are tried from the least waste on.  A branch ends when its waste
-    shows that it can't beat the best plan so far, which starts as best fit.
-    The search stops at a plan that meets the lower bound, or after `nodes`
-    fillings; the best plan then stands.
-    """
-    counts = np.zeros(capacity + 1, dtype=np.int64)
-    for length, n in pieces_by_length.items():
-        counts[length] = n
+def _close_plan(counts: np.ndarray, capacity: int, least: int, nodes: int) -> list[tuple[int, tuple[int, ...]]]:
+    """A good plan soon: bin completion with close fillings only, each repeated as often as it goes."""
+    counts = counts.copy()
     total = int((counts * np.arange(capacity + 1)).sum())
-    least = -(-total // capacity)
     best = _best_fit(counts, capacity)
     size = lambda plan: sum(times for times, _ in plan)
     sizes = np.flatnonzero(counts)
@@ -176,7 +221,7 @@ def plan_sequences(pieces_by_length: dict[int, int], capacity: int = SEQUENCE_TO
     def open_branch() -> None:
         largest = int(np.flatnonzero(counts)[-1])
         counts[largest] -= 1
-        options = _fillings(sizes, counts.copy(), capacity - largest, 8)
+        options = _close_fillings(sizes, counts.copy(), capacity - largest, 8)
         counts[largest] += 1
         branches.append((largest, *rest) for rest in options)
 
@@ -216,6 +261,84 @@ def plan_sequences(pieces_by_length: dict[int, int], capacity: int = SEQUENCE_TO
     return best
 
 
+def plan_sequences(pieces_by_length: dict[int, int], capacity: int = SEQUENCE_TOKENS,
+                   nodes: int = SEARCH_NODES) -> list[tuple[int, tuple[int, ...]]]:
+    """Fillings that hold all pieces in as few sequences as found, each with its repetitions.
+
+    Bin completion: the largest piece left opens a sequence, whose undominated
+    fillings are tried from the least waste on, each as often as it goes and
+    then less often.  A branch ends when its waste shows that it can't beat
+    the best plan so far, which starts as `_close_plan`.  The search stops at a
+    plan that meets the lower bound, or after `nodes` fillings; the best plan
+    then stands.
+    """
+    start = np.zeros(capacity + 1, dtype=np.int64)
+    for length, n in pieces_by_length.items():
+        start[length] = n
+    total = int((start * np.arange(capacity + 1)).sum())
+    least = _fewest(start, capacity)
+    best = _close_plan(start, capacity, least, nodes)
+    fewest = sum(times for times, _ in best)
+    counts = start.tolist()
+    path: list[tuple[int, tuple[int, ...]]] = []
+    branches: list[Iterator[tuple[int, ...]]] = []
+    used = wasted = 0
+    held = sum(1 << length for length, n in enumerate(counts) if n)  # bits of the lengths that are left
+
+    def put(times: int, filling: tuple[int, ...]) -> None:
+        nonlocal used, wasted, held
+        for length in filling:
+            counts[length] -= times
+        for length in set(filling):
+            held = held & ~(1 << length) | (counts[length] > 0) << length
+        used += times
+        wasted += times * (capacity - sum(filling))
+
+    def open_branch() -> None:
+        largest = held.bit_length() - 1
+        counts[largest] -= 1
+        options = _fillings(counts.copy(), capacity - largest) if largest < capacity else iter([()])
+        counts[largest] += 1
+        branches.append((largest, *rest) for rest in options)
+
+    if fewest > least:
+        open_branch()
+    while branches and nodes > 0 and fewest > least:
+        nodes -= 1
+        filling = next(branches[-1], None)
+        waste = capacity - sum(filling or ())
+        allowed = (fewest - 1) * capacity - total - wasted
+        if filling is None or waste > allowed:
+            branches.pop()
+            if path:
+                times, filling = path.pop()
+                put(-times, filling)
+                if times > 1:
+                    path.append((times - 1, filling))
+                    put(*path[-1])
+                    open_branch()
+            continue
+        last = path[-1][1] if path else ()
+        if last[:1] == filling[:1] and (waste < capacity - sum(last) or filling == last):
+            continue  # the same sequences in another order
+        each = Counter(filling)
+        left = held - sum(1 << length for length, n in each.items() if n == counts[length])
+        if _is_dominated(filling[1:], waste, left):
+            continue
+        times = min(counts[length] // n for length, n in each.items())
+        if waste:  # repeat a wasteful filling only as far as the bound allows
+            times = min(times, allowed // waste)
+        path.append((times, filling))
+        put(times, filling)
+        if held:
+            open_branch()
+            continue
+        best, fewest = list(path), used
+        path.pop()
+        put(-times, filling)
+    return best
+
+
 def _places(plan: list[tuple[int, tuple[int, ...]]]) -> dict[int, tuple[np.ndarray, ...]]:
     """By length: first ordinal, first sequence, pieces a sequence and offset of each run of pieces."""
     runs: dict[int, list[tuple[int, int, int, int]]] = {}

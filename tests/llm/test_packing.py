@@ -6,7 +6,7 @@ from functools import cache
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from carbonlens.llm import packing
@@ -34,6 +34,22 @@ def test_plan_is_optimal_on_small_inputs(lengths):
     assert sum(times for times, _ in plan) == fewest(tuple(lengths), 12)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.integers(90, 700), min_size=1, max_size=4).flatmap(lambda few: st.lists(st.sampled_from(few), max_size=10)))
+@example([400, 400, 300, 300, 300, 300])
+def test_plan_is_optimal_for_few_distinct_lengths(lengths):
+    lengths = sorted(lengths, reverse=True)
+    plan = packing.plan_sequences({n: lengths.count(n) for n in lengths})
+    assert sorted((n for times, filling in plan for n in filling * times), reverse=True) == lengths
+    assert all(sum(filling) <= 1024 for _, filling in plan)
+    assert sum(times for times, _ in plan) == fewest(tuple(lengths), 1024)
+
+
+def test_large_groups_of_equal_lengths():
+    plan = packing.plan_sequences({400: 2_000, 300: 4_000})
+    assert sum(times for times, _ in plan) == 2_000
+
+
 def test_plan_of_many_pieces_meets_the_bound():
     rng = np.random.default_rng(3)
     lengths = np.minimum(rng.lognormal(5.5, 1, 50_000).astype(int) + 1, 1024)
