@@ -236,9 +236,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Documents without those that have a near duplicate of smaller doc_id in their component."""
+    """Documents without those that have a near duplicate of smaller doc_id in their component.
+
+    Of rows that repeat a doc_id any one stays; rows without a
+    doc_id all stay.
+    """
     later = near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(docs.columns)
+    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return left.withColumn("_alone", alone).dropDuplicates(["doc_id", "_alone"]).drop("_alone")
 
 
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,11 @@ def test_odd_tables(spark):
     odd = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (2, "A b")], "doc_id long, text string")
     got = sorted(map(tuple, shingle_join.near_duplicates(odd).collect()), key=str)
     assert got == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (None, 1, None)]
+
+
+def test_one_row_stays_of_each_document(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "x"), (3, "x"), (None, "y"), (None, "y")],
+                                 "doc_id long, text string")
+    kept = [r["doc_id"] for r in shingle_join.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == [1, 3, None, None]
