@@ -62,6 +62,11 @@ def parse_iso_utc(c: Column) -> Column:
     return F.when(s.rlike(ISO_TIMESTAMP), complete.try_cast("timestamp"))
 
 
+def parse_day_utc(c: Column, date_format: str) -> Column:
+    """Midnight UTC of a day written in ``date_format``; NULL for other text and impossible days."""
+    return F.timestamp_micros(F.unix_date(F.try_to_date(F.trim(c), date_format)).cast("long") * MICROS_PER_DAY)
+
+
 def parse_iso_utc_strict(c: Column, what: str) -> Column:
     """Like parse_iso_utc, but a non-missing value outside the grammar fails the job."""
     raw = null_missing(c)

@@ -97,14 +97,15 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
 
 def join_projects_credits(projects: DataFrame, credits: DataFrame, skew_share: float | None = None,
                           max_salt: int | None = None, hot_keys: dict | None = None,
-                          suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+                          suffixes: tuple[str, str] = ("_x", "_y"),
+                          spread_by: str = "row_ordinal") -> DataFrame:
     """Inner join on equal, non-null project_id; one row per matching pair.
 
     The result carries every project column, then the credit columns other
     than project_id.  Any other name that both tables have gets the first of
     ``suffixes`` for the project column and the second for the credit column.  A project id listed
     on two project rows yields two rows per credit.  Hot project ids are
-    salted (see ``salted_join``).
+    salted by ``spread_by``, a row number of the credits (see ``salted_join``).
     """
     shared = [c for c in projects.columns if c in credits.columns and c != "project_id"]
     projects = projects.withColumnsRenamed({c: c + suffixes[0] for c in shared})
@@ -112,7 +113,7 @@ def join_projects_credits(projects: DataFrame, credits: DataFrame, skew_share: f
     p = projects.where(F.col("project_id").isNotNull())
     c = credits.where(F.col("project_id").isNotNull())
     credit_cols = [x for x in credits.columns if x != "project_id"]
-    joined = salted_join(c, p, "project_id", "inner", "row_ordinal", skew_share, max_salt, hot_keys)
+    joined = salted_join(c, p, "project_id", "inner", spread_by, skew_share, max_salt, hot_keys)
     return joined.select(*projects.columns, *credit_cols)
 
 

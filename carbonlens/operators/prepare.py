@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonlens.functions.dates import (
-    DEFAULT_AS_OF, UNKNOWN_ISSUANCE, elapsed_whole_days, instant, parse_iso_utc,
+    DEFAULT_AS_OF, UNKNOWN_ISSUANCE, elapsed_whole_days, instant, parse_day_utc, parse_iso_utc,
     parse_iso_utc_strict, utc_year,
 )
 from carbonlens.functions.lookups import COUNTRY_ALIASES, DEFAULT_VOLUME, recode
@@ -44,12 +44,38 @@ def fallback_country(projects: DataFrame, ordinal: str = "input_ordinal") -> Dat
     )
 
 
-def parse_project_dates(projects: DataFrame) -> DataFrame:
-    """Parse issuance and retirement text leniently; anything unparsable is NULL."""
-    return projects.withColumns({
-        "first_issuance_at": parse_iso_utc(F.col("first_issuance_at")),
-        "first_retirement_at": parse_iso_utc(F.col("first_retirement_at")),
-    })
+DATE_COLUMNS = ("first_issuance_at", "first_retirement_at")
+
+
+def parse_project_dates(projects: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Parse issuance and retirement text leniently; anything unparsable is NULL.
+
+    Text that isn't ISO is also read by ``date_format`` (such as
+    'dd/MM/yyyy'), if given, as a day that begins at midnight UTC.
+    """
+    parsed = {c: parse_iso_utc(F.col(c)) for c in DATE_COLUMNS}
+    if date_format:
+        parsed = {c: F.coalesce(p, parse_day_utc(F.col(c), date_format)) for c, p in parsed.items()}
+    return projects.withColumns(parsed)
+
+
+def repair_project_dates(projects: DataFrame, date_format: str | None = "dd/MM/yyyy",
+                         as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Projects with a date that isn't ISO, read by ``date_format`` where it fits.
+
+    repaired counts the dates that only the format could read.
+    implementation_year and project_duration follow from the repaired dates,
+    filled as in ``prepare_projects``; the dates themselves stay unfilled.
+    """
+    raw = projects.withColumns({f"raw_{c}": F.col(c) for c in DATE_COLUMNS})
+    iso = parse_project_dates(raw).withColumns({f"iso_{c}": F.col(c) for c in DATE_COLUMNS})
+    unread = iso.where(" OR ".join(f"(raw_{c} IS NOT NULL AND iso_{c} IS NULL)" for c in DATE_COLUMNS))
+    read = parse_project_dates(unread.withColumns({c: F.col(f"raw_{c}") for c in DATE_COLUMNS}), date_format)
+    gained = sum((F.col(c).isNotNull() & F.col(f"iso_{c}").isNull()).cast("int") for c in DATE_COLUMNS)
+    kept = read.withColumns({"repaired": gained, **{f"read_{c}": F.col(c) for c in DATE_COLUMNS}})
+    derived = project_duration(implementation_year(fill_project_dates(kept, as_of)))
+    return derived.select("input_ordinal", "project_id", *[F.col(f"read_{c}").alias(c) for c in DATE_COLUMNS],
+                          "repaired", "implementation_year", "project_duration")
 
 
 def fill_project_dates(projects: DataFrame, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:

@@ -38,8 +38,8 @@ DW_BUCKET_ROWS = 1 << 20
 MERGE_FANIN = 64
 
 
-def design_matrix(merged: DataFrame) -> DataFrame:
-    """Observations of the price regression: y, the candidate regressors and row order."""
+def design_matrix(merged: DataFrame, keep: tuple[str, ...] = ("row_ordinal", "input_ordinal")) -> DataFrame:
+    """Observations of the price regression: y, the candidate regressors and the columns to keep."""
     cols = {
         "co2_reduced": F.coalesce(F.col("co2_reduced").cast("double"), F.lit(0.0)),
         "project_duration": F.coalesce(F.col("project_duration").cast("double"), F.lit(0.0)),
@@ -49,7 +49,7 @@ def design_matrix(merged: DataFrame) -> DataFrame:
     return (merged.where(F.col("price").isNotNull())
             .select(F.col("price").cast("double").alias("y"),
                     *[v.alias(k) for k, v in cols.items()],
-                    "row_ordinal", "input_ordinal"))
+                    *keep))
 
 
 def _r_of_blocks(terms: list[str]):

@@ -71,11 +71,17 @@ def normalize_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.normalize_country(_projects(spark, data_dir)).select("input_ordinal", "project_id", "country")
 
 
-def parse_project_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (prep.parse_project_dates(_projects(spark, data_dir))
+def parse_project_dates(spark: SparkSession, data_dir: str, date_format: str | None = None) -> DataFrame:
+    return (prep.parse_project_dates(_projects(spark, data_dir), date_format)
             .select("input_ordinal", "project_id", "first_issuance_at", "first_retirement_at"))
 
 
+def repair_project_dates(spark: SparkSession, data_dir: str, date_format: str | None = "dd/MM/yyyy",
+                         as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Projects whose dates aren't ISO, with what ``date_format`` recovers."""
+    return prep.repair_project_dates(_projects(spark, data_dir), date_format, as_of)
+
+
 def fill_project_dates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return (prep.fill_project_dates(prep.parse_project_dates(_projects(spark, data_dir)), as_of)
             .select("input_ordinal", "project_id", "first_issuance_at", "first_retirement_at"))

@@ -85,7 +85,7 @@ def run_merge_credits(spark: SparkSession, source_dir: str, projects: DataFrame,
         batch = batch.persist()
         try:
             credits, first, rows = priced_batch(spark, sink, batch, batch_id)
-            merged = translate_project_type(join_projects_credits(static, credits), labels, "pt")
+            merged = translate_project_type(join_projects_credits(static, credits, suffixes=("", "_y")), labels, "pt")
             commit_batch(spark, sink, batch_id,
                          {"merged": merged.select(*STREAM_MERGED_COLUMNS)}, rows, first)
         finally:
@@ -130,7 +130,7 @@ def run_market_overview(spark: SparkSession, source_dir: str, projects: DataFram
         batch = batch.persist()
         try:
             credits, first, rows = priced_batch(spark, sink, batch, batch_id)
-            merged = join_projects_credits(static, credits)
+            merged = join_projects_credits(static, credits, suffixes=("", "_y"))
             partial = merged.groupBy("project_id", "country").agg(F.sum("co2_reduced").alias("co2"))
             commit_batch(spark, sink, batch_id, {"overview": partial}, rows, first)
         finally:
