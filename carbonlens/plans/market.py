@@ -89,12 +89,17 @@ def prepare_market_tables_job(spark: SparkSession, projects_path: str, credits_p
     partition.
     Returns the run id, which becomes the current run of ``out_dir``.
     """
-    projects = prepare_projects(read_projects(spark, projects_path, fmt), as_of)
-    credits = prepare_credits(read_credits(spark, credits_path, fmt))
-    run_id = new_run_id()
-    written_projects = spark.read.parquet(write_table(projects, out_dir, run_id, "projects"))
-    written_credits = spark.read.parquet(write_table(credits, out_dir, run_id, "credits"))
     labels = read_input(spark, labels_path) if labels_path else None
+    return store_market_tables(spark, read_projects(spark, projects_path, fmt), read_credits(spark, credits_path, fmt),
+                               out_dir, labels, as_of)
+
+
+def store_market_tables(spark: SparkSession, projects: DataFrame, credits: DataFrame, out_dir: str,
+                        labels: DataFrame | None = None, as_of: datetime | str = DEFAULT_AS_OF) -> str:
+    """The same from raw project and credit rows that carry their file positions."""
+    run_id = new_run_id()
+    written_projects = spark.read.parquet(write_table(prepare_projects(projects, as_of), out_dir, run_id, "projects"))
+    written_credits = spark.read.parquet(write_table(prepare_credits(credits), out_dir, run_id, "credits"))
     merged = merge_market_tables(written_projects, written_credits, labels)
     write_table(merged, out_dir, run_id, "merged", ["implementation_year"])
     publish(spark, out_dir, run_id)
