@@ -57,9 +57,9 @@ def size_bands(percent: int) -> list[tuple[int, int, int, int, bool]]:
     """
     bands, low = [], 1
     while len(bands) < _BANDS:
-        high = 2 * low
+        high = max(7 * low // 4, low + 1)
         differ = 2 * high * (100 - percent) // (100 + percent)
-        spare = 1 + differ // 12
+        spare = 1 + differ // 6
 
         def cost(segments: int, deletions: bool) -> float:
             each = (low + high) / 2 / segments
