@@ -41,10 +41,12 @@ def _anchor_rows(docs: DataFrame, length: int, part: int) -> DataFrame:
     """The anchors of each document, and how many stretches each stands for there."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = rolling.Powers()
+
+        def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+            a = _anchors(text.encode(), length, part, powers)[1]
+            return np.unique(a[np.append(True, a[1:] != a[:-1])], return_counts=True)
         for batch in batches:
-            texts = [t.encode() for t in batch["text"]]
-            every = [_anchors(t, length, part, powers)[1] for t in texts]
-            found = [np.unique(a[np.append(True, a[1:] != a[:-1])], return_counts=True) for a in every]
+            found = [counted(t) for t in batch["text"]]
             yield pd.DataFrame({"anchor": np.concatenate([np.empty(0, np.uint64), *[a for a, _ in found]]).view(np.int64),
                                 "doc_id": batch["doc_id"].repeat([len(a) for a, _ in found]).array,
                                 "n": np.concatenate([np.empty(0, np.int64), *[n for _, n in found]])})
