@@ -29,6 +29,8 @@ from carbonlens.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# The vocabulary's one token that isn't merged from bytes; its id follows the ranks.
+ADDED_TOKEN = "<|endoftext|>"
 
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,6 +56,7 @@ class WordTokens(dict):
 
         with open(ranks_path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.added = np.array([len(ranks)], dtype="<u4").tobytes()
         self.bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -63,6 +66,8 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if ADDED_TOKEN in text:
+            return self.added.join(map(self.encode, text.split(ADDED_TOKEN)))
         if self.UNSURE.search(text):
             return np.array(self.bpe.encode_ordinary(text), dtype="<u4").tobytes()
         return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))

@@ -61,13 +61,12 @@ def test_plan_of_many_pieces_meets_the_bound():
 def tokenizer():
     from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 TEXTS = [None, "", "a", "Hello world, it's 10 o'clock.", "two  spaces\t tab \n", "lines\n\nand\nmore ", "é ü 漢字 😀 <|endoftext|>",
-         "word " * 30, " odd spaces", "tail\n", " lead", "nul\0byte x"]
+         "word " * 30, " odd spaces", "tail\n", " lead", "nul\0byte x",
+         "<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>\n", "<|endoftext |>"]
 
 
 def test_documents_are_cut_and_placed(spark, tokenizer):
