@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +12,7 @@ from carbonlens.plans.market import merged_rows, prepared_projects, priced_credi
 from carbonlens.sources.tables import read_table
 from carbonlens.streaming import activities, credits
 from carbonlens.streaming.batches import stream_home
+from tests.fixtures import write_golden
 
 CHUNKS = 4
 
@@ -112,3 +114,20 @@ def test_stream_of_a_folder_table_after_a_stopped_write(spark, sf0001, tmp_dir):
     for row, other in zip(found, expected):
         assert row[0] == other[0]
         assert row[1:] == pytest.approx(other[1:])
+
+
+def test_credits_with_a_country_of_their_own(spark, tmp_dir):
+    """Columns that both tables have don't stop the streams; the project's country counts."""
+    folder = os.path.join(tmp_dir, "in")
+    os.mkdir(folder)
+    write_golden(folder)
+    table = pq.read_table(f"{folder}/credits.parquet")
+    pq.write_table(table.append_column("country", pa.array(["Nowhere"] * table.num_rows)), f"{folder}/credits.parquet")
+    projects = prepared_projects(spark, folder)
+    labels = spark.createDataFrame([("Wind", "pt", "Vento")], "project_type string, lang string, label string")
+    credits.run_merge_credits(spark, folder, projects, labels, f"{tmp_dir}/merged", "credits.parquet")
+    cols = ["project_id", "row_ordinal", "country", "implementation_year"]
+    rows = lambda df: sorted(map(str, df.select(*cols).collect()))
+    assert rows(credits.merged_table(spark, f"{tmp_dir}/merged")) == rows(merged_rows(spark, folder))
+    credits.run_market_overview(spark, folder, projects, f"{tmp_dir}/overview", "credits.parquet")
+    assert credits.overview_table(spark, f"{tmp_dir}/overview").first()["countries"] == 4
