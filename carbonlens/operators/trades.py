@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonlens.functions.dates import utc_date
+from carbonlens.functions.dates import utc_date, utc_year
 from carbonlens.functions.missing import null_nan
-from carbonlens.operators.join import join_projects_credits
+from carbonlens.operators.audit import latest_listing
+from carbonlens.operators.join import join_projects_credits, salted_join
+from carbonlens.operators.prepare import normalize_country
 
 
 def clean_trades(trades: DataFrame) -> DataFrame:
@@ -62,3 +64,25 @@ def offset_costs(emissions: DataFrame, trades: DataFrame, kg_per_credit: float =
     return (monthly.withColumn("priced_month", priced_month).join(F.broadcast(known), "priced_month", "left")  # a row a month
             .select("account_id", "month_end", "emissions_kg", credits.alias("credits_needed"), "price",
                     (credits * F.col("price")).alias("cost")))
+
+
+def trade_balance(projects: DataFrame, trades: DataFrame) -> DataFrame:
+    """Credits that each country's projects sold abroad and its buyers took in, per UTC year of the trade.
+
+    The host country is that of the project's last listing, the buyer's is
+    recoded like it.  NULL is a country of its own.  Every trade counts once,
+    as domestic if both are the same; missing amounts count nothing.
+    """
+    host = latest_listing(projects, "country").withColumnRenamed("country", "host")
+    sold = normalize_country(clean_trades(trades)).select(
+        "trade_id", "project_id", F.col("country").alias("buyer"), utc_year(F.col("traded_at")).alias("year"),
+        "volume", (F.col("volume") * F.col("price")).alias("value"))
+    placed = salted_join(sold, host, "project_id", "left", spread_by="trade_id")
+    row = lambda country, role: F.struct(F.col(country).alias("country"), F.lit(role).alias("role"))
+    roles = F.when(F.col("host").eqNullSafe(F.col("buyer")), F.array(row("host", "domestic"))).otherwise(
+        F.array(row("host", "exported"), row("buyer", "imported")))
+    total = lambda role, amount: F.coalesce(F.sum(F.when(F.col("role") == role, F.col(amount))), F.lit(0.0))
+    return (placed.select("year", "volume", "value", F.inline(roles)).groupBy("country", "year")
+            .agg(total("exported", "volume").alias("exported"), total("imported", "volume").alias("imported"),
+                 total("domestic", "volume").alias("domestic"), total("exported", "value").alias("export_value"),
+                 total("imported", "value").alias("import_value")))

@@ -63,3 +63,8 @@ def offset_cost_report(spark: SparkSession, data_dir: str, kg_per_credit: float
     activities = read_table(spark, data_dir, "activities").select("account_id", "activity", "quantity", "recorded_at")
     emissions = em.estimate_emissions(activities, read_table(spark, data_dir, "emission_factors"))
     return ops.offset_costs(emissions, read_table(spark, data_dir, "trades"), kg_per_credit)
+
+
+def country_trade_balance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Credits sold abroad and taken in, and their value, per country and year."""
+    return ops.trade_balance(prepared_projects(spark, data_dir, as_of), read_table(spark, data_dir, "trades"))

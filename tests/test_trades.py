@@ -113,3 +113,13 @@ def test_offset_costs(spark, tmp_dir):
         (1, date(2021, 4, 30), 500.0, 0.5, 6.0, 3.0),        # the price of February
         (1, date(2021, 9, 30), -100.0, -0.1, 10.0, -1.0),    # the last price of all
         (None, date(2021, 5, 31), 2.0, 0.002, 10.0, 0.02)], key=str)
+
+
+def test_trade_balance(spark, tmp_dir):
+    relisted = PROJECTS + [PROJECTS[1] | {"country": "Korea, Republic of"}]
+    rows = [_t(1, "P2", 4.0, country="Korea, Republic of"), _t(2, "P2", 3.0), _t(2, "P2", 3.0), _t(3, "P1", None, country=None),
+            _t(4, "PX", 2.0), _t(5, None, 2.0, country=None, at=None), _t(6, "P4", 1.0, country="brazil", quantity=math.nan)]
+    got = {(r["country"], r["year"]): tuple(r)[2:] for r in trades.country_trade_balance(spark, market(tmp_dir, rows, relisted)).collect()}
+    assert got == {("South Korea", 2021): (10.0, 0.0, 10.0, 30.0, 0.0), ("Vietnam", 2021): (0.0, 20.0, 0.0, 0.0, 50.0),
+                   ("United States of America", 2021): (10.0, 0.0, 0.0, 0.0, 0.0), (None, 2021): (10.0, 10.0, 0.0, 20.0, 0.0),
+                   (None, None): (0.0, 0.0, 10.0, 0.0, 0.0), ("Brazil", 2021): (0.0,) * 5, ("brazil", 2021): (0.0,) * 5}
