@@ -39,6 +39,29 @@ def reconcile_credits(projects: DataFrame, credits: DataFrame) -> DataFrame:
             .select("project_id", "issued", "retired", "transactions", "volume", status.alias("status")))
 
 
+def oversold_projects(projects: DataFrame, credits: DataFrame) -> DataFrame:
+    """Projects that at some time had sold more credits than were issued.
+
+    Takes raw projects and priced credits.  Rows of one moment count
+    together and reversals subtract.  Running sums start afresh each day on
+    top of the days before, so a project with many credits spans many tasks.
+    """
+    moments = (credits.where("project_id IS NOT NULL AND transaction_date IS NOT NULL").groupBy("project_id", "transaction_date")
+               .agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("moved")).withColumn("day", utc_date(F.col("transaction_date"))))
+    earlier_days = Window.partitionBy("project_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (moments.groupBy("project_id", "day").agg(F.sum("moved").alias("moved"))
+            .select("project_id", "day", F.coalesce(F.sum("moved").over(earlier_days), F.lit(0.0)).alias("before")))
+    same_day = F.sum("moved").over(Window.partitionBy("project_id", "day").orderBy("transaction_date"))
+    issued = latest_listing(projects, "issued").where("issued IS NOT NULL")
+    excess = (moments.withColumn("today", same_day).join(days, ["project_id", "day"]).join(issued, "project_id")
+              .select("project_id", "issued", "transaction_date", (F.col("before") + F.col("today") - F.col("issued")).alias("excess")))
+    first_of_most = F.struct("excess", -F.unix_micros("transaction_date"))
+    return (excess.groupBy("project_id", "issued")
+            .agg(F.min(F.when(F.col("excess") > 0, F.col("transaction_date"))).alias("oversold_at"), F.max("excess").alias("max_excess"),
+                 F.max_by("transaction_date", first_of_most).alias("max_excess_at"), F.max_by("excess", "transaction_date").alias("last_excess"))
+            .where("oversold_at IS NOT NULL"))
+
+
 def _plain(name: Column) -> Column:
     """A name without case and without anything but letters and digits."""
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")

@@ -30,3 +30,8 @@ def lookup_gap_report(spark: SparkSession, data_dir: str, lang: str = "pt", as_o
 def late_credit_report(spark: SparkSession, data_dir: str, neighbours: int = 50, min_days: float = 30) -> DataFrame:
     """Per month of arrival, number and volume of the credits dated well before their file neighbours."""
     return audit.late_credits(priced_credits(spark, data_dir), neighbours, min_days)
+
+
+def oversold_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projects that at some time had sold more than was issued: since when, and how much."""
+    return audit.oversold_projects(read_projects(spark, *find_table(spark, data_dir, "projects")), priced_credits(spark, data_dir))

@@ -103,3 +103,15 @@ def test_bounds_of_the_monthly_series(spark):
     assert tuple(dated("2021-03-31T23:59:59", None, "2020-02-01", "2020-12-31")) == (date(2020, 2, 29), date(2021, 3, 31))
     assert tuple(dated("2021-03-05")) == (date(2021, 3, 31), date(2021, 3, 31))
     assert tuple(dated(None)) == (None, None)
+
+
+def test_oversold_projects(spark, tmp_dir):
+    write_golden(tmp_dir)  # P1 issued 10, P4 issued 40, P5 issued 7
+    sold = [("P1", 8.0, "2021-03-01"), ("P1", 5.0, "2021-01-02T10:00:00Z"), ("P1", 4.0, "2021-01-02T11:00:00Z"), ("P1", -9.0, "2021-04-01"),
+            ("P1", None, "2021-05-01"), ("P4", 30.0, "2021-01-01"), ("P4", 20.0, "2021-01-01"), ("P4", -10.0, "2021-01-01"),
+            ("P5", 9.0, "2021-01-01T08:00:00Z"), ("P5", -1.0, "2021-01-02"), ("P5", 1.0, "2021-01-03"), ("P5", 99.0, None), ("P3", 5.0, "2021-01-01"), ("PX", 5.0, "2021-01-01")]
+    write_parquet(f"{tmp_dir}/credits.parquet", [dict(project_id=p, quantity=q, transaction_date=d) for p, q, d in sold], CREDIT_SCHEMA)
+    at = lambda t: t.astimezone(timezone.utc).strftime("%m-%d %H")
+    got = {r["project_id"]: (at(r["oversold_at"]), r["max_excess"], at(r["max_excess_at"]), r["last_excess"])
+           for r in audit.oversold_projects(spark, tmp_dir).collect()}
+    assert got == {"P1": ("03-01 00", 7.0, "03-01 00", -2.0), "P5": ("01-01 08", 2.0, "01-01 08", 2.0)}
