@@ -61,17 +61,19 @@ def _running_counts(keys: list[str]):
     return run
 
 
-def ranked_values(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
+def ranked_values(df: DataFrame, keys: list[str], value: str, partitions: int | None = None,
+                  weight: str | None = None) -> DataFrame:
     """Distinct (group, value) pairs with their count and global rank range.
 
     Columns: keys, value, ``__c`` (rows), ``__w`` (rows with a non-null
     value), ``__start`` and ``__end`` (0-based ranks [start, end) of the
     value among the group's sorted non-null values) and ``__n`` (non-null
     values of the group).  A group whose values are all NULL keeps one pair
-    with a NULL value and weight 0.  The pairs are checkpointed.
+    with a NULL value and weight 0.  With ``weight``, an integer column, a row
+    takes that many ranks instead of one.  The pairs are checkpointed.
     """
-    counts = (df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-              .withColumn("__w", F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("__c"))))
+    counts = (df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"), F.sum(weight or F.lit(1)).alias("__w"))
+              .withColumn("__w", F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("__w"))))
     # Without an explicit count AQE sizes the range partitions to the data.
     ranged = (counts.repartitionByRange(partitions, *keys, value) if partitions
               else counts.repartitionByRange(*keys, value)).sortWithinPartitions(*keys, value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonlens.functions.dates import DEFAULT_AS_OF
-from carbonlens.operators import audit
+from carbonlens.operators import audit, listings
 from carbonlens.operators.prepare import normalize_volume
 from carbonlens.plans.market import prepared_projects, priced_credits
 from carbonlens.sources.credits import read_credits
@@ -35,3 +35,8 @@ def late_credit_report(spark: SparkSession, data_dir: str, neighbours: int = 50,
 def oversold_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects that at some time had sold more than was issued: since when, and how much."""
     return audit.oversold_projects(read_projects(spark, *find_table(spark, data_dir, "projects")), priced_credits(spark, data_dir))
+
+
+def double_listing_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of ids that seem to list one project twice, with the CO2 that may count double."""
+    return listings.double_listings(prepared_projects(spark, data_dir, as_of))

@@ -16,7 +16,7 @@ from carbonlens.functions.dates import DEFAULT_AS_OF
 from carbonlens.plans.market import prepared_projects
 from carbonlens.session import work_dir
 from carbonlens.sources.tables import read_table, table_files
-from carbonlens.streaming import activities, credits
+from carbonlens.streaming import activities, credits, trades
 from carbonlens.streaming.batches import stream_home
 
 
@@ -55,3 +55,12 @@ def stream_emissions_by_account(spark: SparkSession, data_dir: str,
     activities.run_emissions_by_account(spark, source, read_table(spark, data_dir, "emission_factors"),
                                         sink, files)
     return activities.emissions_snapshot(spark, sink)
+
+
+def stream_price_alerts(spark: SparkSession, data_dir: str, window: int = 25, factor: float = 2, as_of=DEFAULT_AS_OF,
+                        sink_root: str | None = None) -> DataFrame:
+    """Trades priced far from the latest trades of the same project type."""
+    sink = _home(spark, "price_alerts", data_dir, sink_root)
+    source, files = table_files(spark, data_dir, "trades")
+    trades.run_price_alerts(spark, source, prepared_projects(spark, data_dir, as_of), sink, files, window, factor)
+    return trades.alerts_table(spark, sink)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.functions.dates import DEFAULT_AS_OF
-from carbonlens.operators import backtest, regression
+from carbonlens.operators import backtest, comparables, regression
 from carbonlens.operators import emissions as em
 from carbonlens.operators import trades as ops
 from carbonlens.plans.market import prepared_projects
@@ -68,3 +68,14 @@ def offset_cost_report(spark: SparkSession, data_dir: str, kg_per_credit: float
 def country_trade_balance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Credits sold abroad and taken in, and their value, per country and year."""
     return ops.trade_balance(prepared_projects(spark, data_dir, as_of), read_table(spark, data_dir, "trades"))
+
+
+def trade_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly index of real prices that a changing mix of projects does not distort."""
+    return ops.price_index(read_table(spark, data_dir, "trades"))
+
+
+def comparable_price_estimates(spark: SparkSession, data_dir: str, k: int = 20, years: int = 2, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Price range of every scenario, from the real prices of the most similar projects."""
+    return comparables.comparable_prices(read_table(spark, data_dir, "price_scenarios"), prepared_projects(spark, data_dir, as_of),
+                                         read_table(spark, data_dir, "trades"), k, years)

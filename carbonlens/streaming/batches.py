@@ -77,13 +77,16 @@ def commit_batch(spark: SparkSession, sink: str, batch_id: int, outputs: dict[st
         f"{sink}/_batches/batch={batch_id}/attempt={attempt}")
 
 
-def read_committed(spark: SparkSession, sink: str, name: str, schema: str) -> DataFrame:
-    """All committed rows of one output (empty with ``schema`` before the first batch)."""
+def read_committed(spark: SparkSession, sink: str, name: str, schema: str, batches: str = "true") -> DataFrame:
+    """Committed rows of one output (empty with ``schema`` before the first batch).
+
+    ``batches`` is a condition on the number ``batch``, all by default.
+    """
     path = f"{sink}/{name}"
-    done = committed(spark, sink).select("batch", "attempt")
+    done = committed(spark, sink).where(batches).select("batch", "attempt")
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    data = spark.read.option("basePath", path).parquet(path + "/*/*")
+    data = spark.read.option("basePath", path).parquet(path + "/*/*").where(batches)
     return data.join(F.broadcast(done), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 

@@ -53,8 +53,8 @@ def priced_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int
     return prepare_credits(conform_credits(with_stream_position(batch, offsets))), first, rows
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True,
-         static: DataFrame | None = None):
+def run_stream(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True,
+               static: DataFrame | None = None):
     """Start the query; with ``trigger_once`` process what is available and stop.
 
     ``static`` (the prepared project side of a stream-static join) is cached
@@ -91,8 +91,8 @@ def run_merge_credits(spark: SparkSession, source_dir: str, projects: DataFrame,
         finally:
             batch.unpersist()
 
-    return _run(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once,
-                static)
+    return run_stream(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once,
+                      static)
 
 
 def merged_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -113,7 +113,7 @@ def run_monthly_market(spark: SparkSession, source_dir: str, sink: str,
         finally:
             batch.unpersist()
 
-    return _run(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once)
+    return run_stream(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once)
 
 
 def monthly_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -136,8 +136,8 @@ def run_market_overview(spark: SparkSession, source_dir: str, projects: DataFram
         finally:
             batch.unpersist()
 
-    return _run(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once,
-                static)
+    return run_stream(credit_stream(spark, source_dir, file_glob), handle, f"{sink}/_checkpoint", trigger_once,
+                      static)
 
 
 def overview_table(spark: SparkSession, sink: str) -> DataFrame:
