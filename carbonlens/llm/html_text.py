@@ -4,7 +4,9 @@ Markup is stripped so that every block element gives one line.  Text lengths
 are summed over sliding windows of lines; the text starts where the sum
 surges and ends where it dives to nothing.  Lines that the markup itself
 marks as menus, notices, comments and the like count as empty.  Lines inside
-article and main elements weigh more and have windows of their own.
+article and main elements weigh more and have windows of their own.  Short
+lines at the edge of a text outside such elements are text only if they are
+headings above it or sentences below it.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 _BLOCKS = set("address article blockquote body caption center dd details dir div dl dt fieldset figcaption figure h1 h2 "
               "h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_SENTENCE = re.compile(r"""[.!?\u2026:]["'\u00bb\u201d\u2019)]*\Z""")
+_RIGHTS = re.compile(r"\u00a9|\(c\)|copyright|all rights reserved", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -47,15 +52,15 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names and _BOILERPLATE_NAMES.search(names) or attributes and _HIDDEN.search(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, bool, float]]:
-    """The page's lines outside boilerplate: text, whether in an article, and the share of link text."""
+def page_lines(page: str) -> list[tuple[str, bool, float, bool]]:
+    """The page's lines outside boilerplate: text, whether in an article, the share of link text, whether a heading."""
     lines, parts, linked = [], [], 0
     stack: list[tuple[str, bool, bool]] = []  # open elements: tag, in boilerplate, in an article
 
     def end_line() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            lines.append((text, bool(stack) and stack[-1][2], linked / len(text)))
+            lines.append((text, bool(stack) and stack[-1][2], linked / len(text), any(t in _HEADINGS for t, *_ in stack[-4:])))
         parts.clear()
         linked = 0
 
@@ -99,39 +104,49 @@ def page_lines(page: str) -> list[tuple[str, bool, float]]:
     return lines
 
 
-def _text_lines(lines: list[tuple[int, int, float]], in_article: bool) -> list[int]:
-    """Which lines (number, size, share of link text) lie between a surge and a dive.
-
-    In an article the lines that lead up to a surge are text too.  Lines of
-    links are none, except that one alone in an article is a linked heading or
-    the like.
-    """
-    sizes = [size if links < 0.5 else 0 for _, size, links in lines]
-    kept, waiting, surged = [], [], False
-    for i, (line, *_) in enumerate(lines):
+def _text_lines(sizes: list[int]) -> list[tuple[int, int]]:
+    """Stretches of lines, as (first, end), from each surge of the window sums to the dive after it."""
+    found, surge = [], None
+    for i in range(len(sizes) + 1):
         around = sum(sizes[i:i + WINDOW_LINES])
-        if not around:
-            waiting, surged = [], False
-            continue
-        surged = surged or around >= SURGE_CHARS
-        if (surged or in_article) and (sizes[i] or in_article and all(sizes[max(i - 1, 0):i] + sizes[i + 1:i + 2])):
-            waiting.append(line)
-        if surged:
-            kept += waiting
-            waiting = []
-    return kept
+        if surge is None and around >= SURGE_CHARS:
+            surge = i
+        elif surge is not None and not around:
+            found.append((surge, i))
+            surge = None
+    return found
+
+
+def _without_edges(lines: list[tuple[str, bool, float, bool]], first: int, end: int) -> range:
+    """A stretch without the short lines around its text, such as the last item of a menu or a note on rights."""
+    long = [i for i in range(first, end) if len(lines[i][0]) >= SURGE_CHARS // 2 and not _RIGHTS.search(lines[i][0][:SURGE_CHARS])]
+    if not long:
+        return range(first, end)
+    start, stop = long[0], long[-1] + 1
+    while start > 0 and lines[start - 1][3]:
+        start -= 1
+    while stop < end and _SENTENCE.search(lines[stop][0]) and not _RIGHTS.search(lines[stop][0]):
+        stop += 1
+    return range(start, stop)
 
 
 def main_text(page: str | None) -> str:
-    """The main text of a page, one line per block; empty for a null or empty page."""
-    lines = page_lines(page or "")
-    kept = sorted(i for inside in (True, False)
-                  for i in _text_lines([(i, len(text) * (ARTICLE_WEIGHT if inside else 1), links)
-                                        for i, (text, in_article, links) in enumerate(lines) if in_article == inside],
-                                       inside))
+    """The main text of a page, one line per block; empty for a null or empty page.
+
+    Where articles surge at all, each of their lines belongs to the text,
+    linked ones too.  Elsewhere lines of links count as empty.
+    """
+    lines, kept = page_lines(page or ""), []
+    inside = [line for line in lines if line[1]]
+    if _text_lines([len(text) * ARTICLE_WEIGHT for text, *_ in inside]):
+        kept += [i for i, line in enumerate(lines) if line[1]]
+    around = [i for i, line in enumerate(lines) if not line[1]]
+    outside = [lines[i] for i in around]
+    for first, end in _text_lines([len(text) if links < 0.5 else 0 for text, _, links, _ in outside]):
+        kept += [around[i] for i in _without_edges(outside, first, end) if outside[i][2] < 0.5]
     if not kept:  # nothing stands out on a page this short
-        kept = [i for i, (_, _, links) in enumerate(lines) if links < 0.5]
-    return "\n".join(lines[i][0] for i in kept)
+        kept = [i for i, (_, _, links, _) in enumerate(lines) if links < 0.5]
+    return "\n".join(lines[i][0] for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def test_surge_and_dive_without_an_article():
     page = f"""<div><a href=a>Home</a></div><div><a href=b>News</a></div><div>Menu</div><div></div>
     <h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p><div><a href=c>x y z</a></div><div><a>1</a></div><div><a>2</a></div>
     <div><a>3</a></div><div>All rights reserved</div>"""
-    assert main_text(page).split("\n") == ["Menu", "Title", LONG.strip(), "Short.", LONG.strip()]
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), "Short.", LONG.strip()]
 
 
 def test_body_beside_article_teasers():
@@ -27,9 +27,16 @@ def test_body_beside_article_teasers():
 
 
 def test_links_inside_an_article():
-    links = "".join(f"<li><a href={i}>Another story, number {i}</a>" for i in range(5))
-    page = f"<article><h1><a href=x>Title</a></h1><p>{LONG}</p><p>Short.</p><ul>{links}</ul><p>Tags</p></article>"
-    assert main_text(page).split("\n") == ["Title", LONG.strip(), "Short."]
+    links = "".join(f"<li><a href={i}>Source number {i}</a>" for i in range(5))
+    page = f"""<article><h1><a href=x>Title</a></h1><p>{LONG}</p><p>Short.</p><ul>{links}</ul><p>The end</p>
+    <ul class="related"><li><a href=y>Another story</a></ul></article>"""
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), "Short.", *[f"Source number {i}" for i in range(5)], "The end"]
+
+
+def test_short_lines_around_a_text():
+    page = f"""<div>Log in</div><h1>Title</h1><h2>Subtitle</h2><p>{LONG}</p><h2>Part</h2><p>{LONG}</p><p>So it ended.</p>
+    <div>\u00a9 2020 The makers of this page.</div><div>All rights reserved</div>"""
+    assert main_text(page).split("\n") == ["Title", "Subtitle", LONG.strip(), "Part", LONG.strip(), "So it ended."]
 
 
 def test_odd_pages(spark):
