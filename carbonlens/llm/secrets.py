@@ -31,11 +31,13 @@ BASE_KINDS = (
 # Strings of which a text must hold one, in lower case, before the costly search for assignments.
 ASSIGNED_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-# A long run of key characters, unless it holds a match of the patterns or
-# the text before it opens an assignment.
-RANDOM = "[A-Za-z0-9+/_=-]{20,}"
+# A long run of key characters.  A name like "secret" and a sign end one run
+# and start the next, so that a key is judged without the words it is glued to.
+_NAMED = r"(?i:password|passwd|secret|token|api_?key)[_/=-]"
+RANDOM = rf"(?:(?<![A-Za-z0-9+/_=-])|(?<={_NAMED}))(?:(?!{_NAMED})[A-Za-z0-9+/_=-]){{20,}}+"
+
+# Words that may be or hold secrets, which don't train the model of ordinary strings.
 CONTAINS_BASE = r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
-OPENS_ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]*)\z"""
 
 # Mean log-likelihood ratio per character pair from which a run counts as
 # random, and the distinct characters that it must have.
@@ -95,14 +97,13 @@ def _with_spans(df: DataFrame, name: str, order: int, pattern: str, group: int,
                 possible: Column | None = None) -> DataFrame:
     """Add column `name`: an array of (start, order, end) for the matches that `keep` accepts.
 
-    `keep` sees the matched group and the text since the match before;
-    `possible` says cheaply whether a text can have matches.
+    `keep` sees the matched group; `possible` says cheaply whether a text can have matches.
 
     The text between matches and the matches themselves alternate, so their
     lengths give the positions, in code points.
     """
     lengths = F.zip_with("_gaps", "_hits", lambda gap, hit: F.struct(
-        F.length(gap).alias("gap"), F.length(hit["hit"]).alias("length"), keep(hit["value"], gap).alias("keep")))
+        F.length(gap).alias("gap"), F.length(hit["hit"]).alias("length"), keep(hit["value"]).alias("keep")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans"))
 
     def step(done: Column, m: Column) -> Column:
@@ -128,7 +129,7 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     Positions count code points, the end is exclusive and kind is 0 to 3 for
     assign, access, hex and random.  Within a kind matches are leftmost and
     don't overlap; kinds may overlap each other, but a random run never
-    contains a match of the patterns.  A null or empty text has no secrets.
+    overlaps a match of the patterns.  A null or empty text has no secrets.
     All columns and rows pass through.
     """
     found = docs.withColumn("_text", F.coalesce("text", F.lit("")))
@@ -137,18 +138,19 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
                 "access": F.contains("_text", F.lit("AKIA"))}
     for order, (name, pattern, group, least) in enumerate(BASE_KINDS):
         found = _with_spans(found, f"_{name}", order, pattern, group,
-                            lambda v, _, n=least: F.length(v) >= n, possible.get(name))
+                            lambda v, n=least: F.length(v) >= n, possible.get(name))
     table = F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")
 
-    def is_random(run: Column, before: Column) -> Column:
+    def is_random(run: Column) -> Column:
         ratio = F.aggregate(_pairs(run), F.lit(0.0), lambda s, pair: s + F.get(table, pair))
         varied = F.size(F.array_distinct(F.split(run, ""))) >= LEAST_DISTINCT
-        return F.when(~run.rlike(CONTAINS_BASE) & varied & (ratio >= LEAST_RATIO * (F.length(run) - 1)),
-                      ~before.rlike(OPENS_ASSIGNMENT)).otherwise(False)
+        return varied & (ratio >= LEAST_RATIO * (F.length(run) - 1))
 
     found = _with_spans(found, "_random", len(BASE_KINDS), RANDOM, 0, is_random)
-    kinds = [f"_{name}" for name, *_ in BASE_KINDS] + ["_random"]
-    return found.withColumn("secrets", F.array_sort(F.concat(*kinds))).drop("_text", *kinds)
+    kinds = [f"_{name}" for name, *_ in BASE_KINDS]
+    apart = F.filter("_random", lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    return (found.withColumn("_base", F.concat(*kinds)).withColumn("secrets", F.array_sort(F.concat("_base", apart)))
+            .drop("_text", "_base", "_random", *kinds))
 
 
 def describe_spans(spans: Column) -> Column:
