@@ -1,10 +1,11 @@
 """Quality classification by co-training of a text view and a metadata view.
 
 Two classifiers see different sides of a document: its words and shape, or
-its source, language and length.  Over a few rounds each labels the
-documents it is surest of for the other.  Both are then calibrated together
-on labelled documents that neither has seen, and score the whole corpus.
-Fitting uses samples of bounded size; counting and scoring run in Spark.
+its source, language and length.  Over a few rounds each scores all unlabelled
+documents and labels those it is surest of for the other.  Both are then
+calibrated together on labelled documents that neither has seen, and score the
+whole corpus.  Only the labelled sample, of bounded size, and the few documents
+that a round picks reach the driver.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonlens.sources.tables import read_table
 
-# Bounds of the samples that the classifiers are fitted on.
+# Bounds of the labelled sample and of the words that the classifiers are fitted on.
 LABELLED_DOCUMENTS = 15_000
-UNLABELLED_DOCUMENTS = 5_000
 MOST_WORDS = 300
 
 ROUNDS = 3
@@ -109,6 +109,40 @@ class QualityModel:
         return a, b, 1 / (1 + np.exp(-np.clip(np.stack([np.ones(len(a)), a, b]).T @ self.combine, -30, 30)))
 
 
+_FEATURES = ("doc_id bigint, source string, lang string, n_chars bigint, good boolean, "
+             "shape array<double>, words array<string>")
+
+
+def _view_rows(views: list[View], table: pd.DataFrame) -> list[np.ndarray]:
+    """Rows of the text view and of the metadata view for documents with features."""
+    return [views[0].rows(np.stack(table["shape"]), [set(w) for w in table["words"]]),
+            views[1].rows(table[["n_chars"]].to_numpy(float, na_value=-1), [_named(r) for r in table.itertuples()])]
+
+
+def _surest(others: DataFrame, views: list[View], taught: list[pd.DataFrame]) -> pd.DataFrame:
+    """The unlabelled documents that each view is surest of, at most `PSEUDO_LABELS` a class, with its guess as good.
+
+    Column pupil tells which view is to learn from them; documents that it
+    learnt before are left out.  Equal odds are decided by the smaller doc_id.
+    """
+    known = [set(t["doc_id"]) for t in taught]
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            for teacher, x in enumerate(_view_rows(views, batch)):
+                odds, pupil = x @ views[teacher].weights, 1 - teacher
+                for sign in (1, -1):
+                    sure = batch.assign(good=sign > 0, pupil=pupil, sureness=sign * odds)
+                    sure = sure[(sure["sureness"] > np.log(LEAST_SURE / (1 - LEAST_SURE))) & ~sure["doc_id"].isin(known[pupil])]
+                    yield sure.sort_values(["sureness", "doc_id"], ascending=[False, True]).head(PSEUDO_LABELS)
+
+    rank = F.row_number().over(Window.partitionBy("pupil", "good").orderBy(F.desc("sureness"), "doc_id"))
+    return (others.mapInPandas(pick, f"{_FEATURES}, pupil int, sureness double").withColumn("rank", rank)
+            .where(F.col("rank") <= PSEUDO_LABELS).toPandas())
+
+
 def _telling_words(sample: DataFrame) -> dict[object, int]:
     """Words whose share among good and bad documents differs most surely, at most `MOST_WORDS`."""
     words = sample.where("good IS NOT NULL").select("good", F.explode(F.array_distinct(F.transform(
@@ -126,20 +160,18 @@ def _telling_words(sample: DataFrame) -> dict[object, int]:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Co-train on documents (doc_id, text, source, lang, n_chars) and labels (doc_id, good).
 
-    Labels that are null, or whose document is missing, are ignored.  At most
-    about `LABELLED_DOCUMENTS` labelled and `UNLABELLED_DOCUMENTS` other
-    documents are used, picked by a hash of their id.  Returns None unless
-    both classes are there.
+    Labels that are null, or whose document is missing, are ignored.  About
+    `LABELLED_DOCUMENTS` labels at most are used, picked by a hash of the id;
+    of several labels of a document, it counts as good only if all say so.
+    All other documents can get pseudo-labels.  Returns None unless both
+    classes are there.
     """
     share = lambda df, most: F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(
         1_000_000 * min(1.0, most / max(df.count(), 1)))
     known = labels.where("good IS NOT NULL").select("doc_id", "good")
-    known = known.where(share(known, LABELLED_DOCUMENTS)).dropDuplicates(["doc_id"])
-    columns = ["doc_id", "text", "source", "lang", "n_chars"]
-    sample = (docs.select(columns).join(F.broadcast(known), "doc_id")  # bounded by LABELLED_DOCUMENTS
-              .unionByName(docs.select(columns).where(share(docs, UNLABELLED_DOCUMENTS))
-                           .join(F.broadcast(known), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("boolean")))
-              .checkpoint())
+    known = known.where(share(known, LABELLED_DOCUMENTS)).groupBy("doc_id").agg(F.every("good").alias("good"))
+    docs = docs.select("doc_id", "text", "source", "lang", "n_chars")
+    sample = docs.join(F.broadcast(known), "doc_id").checkpoint()  # bounded by LABELLED_DOCUMENTS
     names = _telling_words(sample)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,36 +180,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
             yield batch.drop(columns="text").assign(shape=texts.map(shape_of),
                                                     words=texts.map(lambda t: sorted(_words(t) & names.keys())))
 
-    table = sample.mapInPandas(features, "doc_id bigint, source string, lang string, n_chars bigint, good boolean, "
-                                         "shape array<double>, words array<string>").toPandas()
-    table = table.sort_values("doc_id", ignore_index=True)
-    labelled = table["good"].notna().to_numpy()
+    table = sample.mapInPandas(features, _FEATURES).toPandas().sort_values("doc_id", ignore_index=True)
     y = table["good"].eq(True).to_numpy(float)
-    if min(y[labelled].sum(), (1 - y[labelled]).sum()) < 2:
+    if min(y.sum(), (1 - y).sum()) < 2:
         return None
+    others = (docs.join(F.broadcast(known), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("boolean"))
+              .mapInPandas(features, _FEATURES).checkpoint())
 
     edges = lambda v: [np.unique(np.quantile(c, np.linspace(0, 1, _BINS + 1)[1:-1])) for c in v.T]
-    shapes, lengths = np.stack(table["shape"]), table[["n_chars"]].to_numpy(float, na_value=-1)
-    named = [_named(r) for r in table.itertuples()]
-    views = [View(edges(shapes), names), View(edges(lengths), {x: i for i, x in enumerate(sorted(set().union(*named), key=str))})]
-    rows = [views[0].rows(shapes, [set(w) for w in table["words"]]), views[1].rows(lengths, named)]
-
-    held_out = labelled & (np.cumsum(labelled) % 4 == 0)
-    training = [labelled & ~held_out for _ in views]
-    guessed = [y.copy() for _ in views]
+    views = [View(edges(np.stack(table["shape"])), names), View(edges(table[["n_chars"]].to_numpy(float, na_value=-1)), {})]
+    held_out = np.arange(1, len(y) + 1) % 4 == 0
+    taught = [table[~held_out] for _ in views]
     for r in range(ROUNDS + 1):
-        for view, x, own, target in zip(views, rows, training, guessed):
-            view.fit(x[own], target[own])
-        if r == ROUNDS:
-            break
-        odds = [x @ view.weights for view, x in zip(views, rows)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            free = np.flatnonzero(~labelled & ~training[pupil])
-            for sign in (1, -1):
-                sure = free[np.argsort(-sign * odds[teacher][free], kind="stable")[:PSEUDO_LABELS]]
-                sure = sure[sign * odds[teacher][sure] > np.log(LEAST_SURE / (1 - LEAST_SURE))]
-                training[pupil][sure] = True
-                guessed[pupil][sure] = sign > 0
+        # Sources and languages that only pseudo-labelled documents have count too.
+        views[1].names = {x: i for i, x in enumerate(sorted(set().union(*map(_named, taught[1].itertuples())), key=str))}
+        for k, view in enumerate(views):
+            view.fit(_view_rows(views, taught[k])[k], taught[k]["good"].eq(True).to_numpy(float))
+        if r < ROUNDS:
+            sure = _surest(others, views, taught)
+            taught = [pd.concat([t, sure.loc[sure["pupil"] == k, t.columns]]) for k, t in enumerate(taught)]
+    rows = _view_rows(views, table)
     both = np.stack([np.ones(len(y)), rows[0] @ views[0].weights, rows[1] @ views[1].weights]).T
     return QualityModel(*views, fit_logistic(both[held_out], y[held_out], ridge=0.1))
 

@@ -41,3 +41,13 @@ def test_odd_rows_and_no_labels(spark):
     none = quality.fit_quality(df, spark.createDataFrame([], "doc_id long, good boolean"))
     assert none is None and quality.score_quality(df, none).where("keep").count() == 300
     assert quality.score_quality(df.where("doc_id < 0"), model).count() == 0
+
+
+def test_rare_source_without_labels_takes_part(spark):
+    docs, labels = corpus(3000)
+    docs = [(i, text, "rare" if i >= 2960 else source, *rest) for i, text, source, *rest in docs]
+    df = spark.createDataFrame(docs, SCHEMA)
+    model = quality.fit_quality(df, spark.createDataFrame(labels[:600] + [(i, True) for i, _ in labels[:600]], "doc_id long, good boolean"))
+    assert ("source", "rare") in model.metadata.names
+    got = {r["doc_id"]: r["keep"] for r in quality.score_quality(df, model).collect()}
+    assert sum(got[i] == good for i, good in labels[600:]) >= 2350
