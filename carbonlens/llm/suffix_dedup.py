@@ -96,15 +96,17 @@ def sort_strings(data: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray,
     return order, np.flatnonzero(group == np.arange(len(at)))
 
 
-def _first_owners(stretches: DataFrame, length: int) -> DataFrame:
-    """For distinct stretches (lead, stretch, first, n): which document has each part of them first.
+def _earlier_spans(stretches: DataFrame, length: int) -> DataFrame:
+    """Strings of stretches that an earlier document has: doc_id, and where each run of them begins (a) and ends (b).
 
-    Returns stretch, begin, end and owner, where strings that start in
-    [begin, end) first occur in document owner; stretches that nobody
-    repeats are left out.
+    Each stretch is shuffled once, with its place; a bucket sorts equal stretches once.
     """
-    def owners(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = rows["stretch"].tolist()
+    def spans(rows: pd.DataFrame) -> pd.DataFrame:
+        text, texts = pd.factorize(rows["stretch"])
+        doc, texts = rows["doc_id"].to_numpy(), texts.tolist()
+        first, latest = np.full(len(texts), doc.max()), np.full(len(texts), doc.min())
+        np.minimum.at(first, text, doc)
+        np.maximum.at(latest, text, doc)
         sizes = np.array([len(t) for t in texts])
         counts = sizes - length + 1
         base = np.cumsum(sizes) - sizes
@@ -112,15 +114,16 @@ def _first_owners(stretches: DataFrame, length: int) -> DataFrame:
         of = np.repeat(np.arange(len(texts)), counts)
         inside = np.arange(counts.sum()) - begin[of]
         order, groups = sort_strings(b"".join(texts), base[of] + inside, length)
-        docs = rows["first"].to_numpy()
         owner = np.empty(len(of), np.int64)
-        owner[order] = np.repeat(np.minimum.reduceat(docs[of[order]], groups), np.diff(groups, append=len(of)))
+        owner[order] = np.repeat(np.minimum.reduceat(first[of[order]], groups), np.diff(groups, append=len(of)))
         edge = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (owner[1:] != owner[:-1])))
         end = np.append(edge[1:], len(of))
-        told = (owner[edge] < docs[of[edge]]) | (rows["n"].to_numpy()[of[edge]] > 1)
+        told = owner[edge] < latest[of[edge]]
         edge, end = edge[told], end[told]
-        return pd.DataFrame({"stretch": [texts[i] for i in of[edge]], "begin": inside[edge],
-                             "end": inside[edge] + end - edge, "owner": owner[edge]})
+        runs = pd.DataFrame({"text": of[edge], "a": inside[edge], "b": inside[edge] + end - edge + length - 1, "owner": owner[edge]})
+        found = pd.DataFrame({"text": text, "doc_id": doc, "start": rows["start"].to_numpy()}).merge(runs, on="text")
+        found = found[found["owner"] < found["doc_id"]]
+        return pd.DataFrame({"doc_id": found["doc_id"], "a": found["start"] + found["a"], "b": found["start"] + found["b"]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -132,13 +135,13 @@ def _first_owners(stretches: DataFrame, length: int) -> DataFrame:
                 rows = pd.concat(waiting, ignore_index=True)
                 last = rows["lead"].eq(rows["lead"].iloc[-1]).to_numpy()
                 if not last.all():
-                    yield owners(rows[~last])
+                    yield spans(rows[~last])
                 waiting = [rows[last]]
         if waiting:
-            yield owners(pd.concat(waiting, ignore_index=True))
+            yield spans(pd.concat(waiting, ignore_index=True))
 
     return (stretches.repartitionByRange("lead").sortWithinPartitions("lead")
-            .mapInPandas(run, "stretch binary, begin bigint, end bigint, owner bigint"))
+            .mapInPandas(run, "doc_id bigint, a bigint, b bigint"))
 
 
 def _common_spans(stretches: DataFrame, length: int) -> DataFrame:
@@ -186,12 +189,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = STRING_BYTES, part: in
     # An outer join, so that the last join below can use the same shuffle of the texts.
     stretches = _stretches(docs.join(shared, docs["doc_id"] == shared["of"], "left").select("doc_id", "text", "anchors"),
                            length, part)
-    distinct = stretches.groupBy("lead", "stretch").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    key = [F.xxhash64("stretch").alias("key"), F.octet_length("stretch").alias("size")]
-    owners = _first_owners(distinct, length).select(*key, "begin", "end", "owner")
-    spans = (stretches.select(*key, "doc_id", "start").join(owners, ["key", "size"]).where("owner < doc_id")
-             .select("doc_id", (F.col("start") + F.col("begin")).alias("a"),
-                     (F.col("start") + F.col("end") + length - 1).alias("b")))
+    spans = _earlier_spans(stretches, length)
     common = shared.where(F.size("common") > 0).select("of", F.col("common").alias("anchors"))
     if not common.isEmpty():
         having = docs.join(common, docs["doc_id"] == common["of"]).select("doc_id", "text", "anchors")

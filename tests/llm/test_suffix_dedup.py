@@ -71,3 +71,9 @@ def test_odd_tables(spark):
     assert suffix_dedup.remove_earlier_strings(none).count() == 0
     odd = spark.createDataFrame([(None, "a" * 60), (1, "a" * 60), (1, "a" * 60), (2, "b" * 60)], "doc_id long, text string")
     assert [r["n_removed"] for r in suffix_dedup.remove_earlier_strings(odd).collect()] == [0] * 4
+
+
+def test_stretches_of_text_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(i, "a line that both have " * 4 + str(i)) for i in range(2)], "doc_id long, text string")
+    plan = suffix_dedup.remove_earlier_strings(docs)._jdf.queryExecution().executedPlan().toString()
+    assert [x.split("(")[1].split("#")[0] for x in plan.splitlines() if "Exchange" in x and "lead#" in x] == ["lead"]
