@@ -70,12 +70,13 @@ def double_listings(projects: DataFrame) -> DataFrame:
               .withColumn("spelling", F.xxhash64("country", "digits", "letters")).checkpoint())
     spellings = (listed.dropDuplicates(["spelling"])
                  .select("spelling", F.explode("hashes").alias("hash"), F.xxhash64("country", "digits").alias("place")))
-    other = spellings.withColumnRenamed("spelling", "spelling_b")
+    # Sizes are estimated without the exploded hashes, so Spark would take these tables for small ones and broadcast them.
+    other = spellings.withColumnRenamed("spelling", "spelling_b").hint("merge")
     near = (spellings.withColumnRenamed("spelling", "spelling_a").join(other, ["place", "hash"])
             .where("spelling_a < spelling_b").select("spelling_a", "spelling_b").distinct())
     same = listed.groupBy("spelling").count().where("count > 1").select(
         F.col("spelling").alias("spelling_a"), F.col("spelling").alias("spelling_b"))
-    side = lambda end: listed.drop("hashes").withColumnsRenamed({c: f"{c}_{end}" for c in listed.columns})
+    side = lambda end: listed.drop("hashes").withColumnsRenamed({c: f"{c}_{end}" for c in listed.columns}).hint("merge")
     first = F.col("project_id_a") < F.col("project_id_b")
     pairs = (near.unionByName(same).join(side("a"), "spelling_a").join(side("b"), "spelling_b")
              .where((F.col("spelling_a") != F.col("spelling_b")) | first)
