@@ -46,14 +46,18 @@ def oversold_projects(projects: DataFrame, credits: DataFrame) -> DataFrame:
     together and reversals subtract.  Running sums start afresh each day on
     top of the days before, so a project with many credits spans many tasks.
     """
-    moments = (credits.where("project_id IS NOT NULL AND transaction_date IS NOT NULL").groupBy("project_id", "transaction_date")
-               .agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("moved")).withColumn("day", utc_date(F.col("transaction_date"))))
+    # Stored before any filter: a filter or a second use would repeat the parsing of the dates.
+    dated = (credits.select("project_id", "transaction_date", "volume").checkpoint()
+             .where("project_id IS NOT NULL AND transaction_date IS NOT NULL")
+             .withColumn("day", utc_date(F.col("transaction_date"))))
+    # The default frame of an ordered window takes in all rows of the same moment.
+    same_day = F.sum("volume").over(Window.partitionBy("project_id", "day").orderBy("transaction_date"))
+    moments = dated.withColumn("today", F.coalesce(same_day, F.lit(0.0))).drop("volume")
     earlier_days = Window.partitionBy("project_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (moments.groupBy("project_id", "day").agg(F.sum("moved").alias("moved"))
+    days = (moments.groupBy("project_id", "day").agg(F.max_by("today", "transaction_date").alias("moved"))
             .select("project_id", "day", F.coalesce(F.sum("moved").over(earlier_days), F.lit(0.0)).alias("before")))
-    same_day = F.sum("moved").over(Window.partitionBy("project_id", "day").orderBy("transaction_date"))
     issued = latest_listing(projects, "issued").where("issued IS NOT NULL")
-    excess = (moments.withColumn("today", same_day).join(days, ["project_id", "day"]).join(issued, "project_id")
+    excess = (moments.join(days.join(issued, "project_id"), ["project_id", "day"])
               .select("project_id", "issued", "transaction_date", (F.col("before") + F.col("today") - F.col("issued")).alias("excess")))
     first_of_most = F.struct("excess", -F.unix_micros("transaction_date"))
     return (excess.groupBy("project_id", "issued")

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from carbonlens.operators import audit as ops
 from carbonlens.operators import timeseries
 from carbonlens.plans import audit, columns
+from carbonlens.plans.market import priced_credits
 from tests.conftest import write_parquet
 from tests.fixtures import CREDIT_SCHEMA, PROJECT_SCHEMA, PROJECTS, _p, write_golden
 
@@ -115,3 +116,19 @@ def test_oversold_projects(spark, tmp_dir):
     got = {r["project_id"]: (at(r["oversold_at"]), r["max_excess"], at(r["max_excess_at"]), r["last_excess"])
            for r in audit.oversold_projects(spark, tmp_dir).collect()}
     assert got == {"P1": ("03-01 00", 7.0, "03-01 00", -2.0), "P5": ("01-01 08", 2.0, "01-01 08", 2.0)}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dates_are_parsed_once_for_oversold_projects(spark, tmp_dir):
+    write_golden(tmp_dir)
+    assert "RLIKE" in _plan(priced_credits(spark, tmp_dir))
+    assert "RLIKE" not in _plan(audit.oversold_projects(spark, tmp_dir))
+
+
+def test_double_listings_broadcast_no_project_rows(spark, tmp_dir):
+    write_golden(tmp_dir)
+    plan = _plan(audit.double_listing_report(spark, tmp_dir))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
