@@ -78,7 +78,9 @@ def add_credits(spark: SparkSession, out_dir: str, credits: DataFrame, delivery:
     if years:
         merged = read_market_table(spark, out_dir, "merged", parts)
         touched = merged.where(F.col("implementation_year").isin(list(years)))
-        write_table(touched.unionByName(added, allowMissingColumns=True), out_dir, run_id, "merged", ["implementation_year"])
+        # Stored files hold one year each, so only the new rows are shuffled.
+        touched = touched.unionByName(added.hint("rebalance", "implementation_year"), allowMissingColumns=True)
+        write_table(touched, out_dir, run_id, "merged", ["implementation_year"], rebalance=False)
         every = {r[0] for r in merged.select("implementation_year").distinct().collect()}
         left = [replace(p, years=tuple(sorted(set(every if p.years is None else p.years) - set(years))))
                 if (p.kind, p.name) == ("table", "merged") else p for p in now]

@@ -31,15 +31,16 @@ def run_path(out_dir: str, run_id: str, table: str) -> str:
 
 
 def write_table(df: DataFrame, out_dir: str, run_id: str, table: str,
-                partition_by: list[str] | None = None) -> str:
+                partition_by: list[str] | None = None, rebalance: bool = True) -> str:
     """Write one output table of a run as Parquet (fails rather than overwrite).
 
     A partitioned table is first rebalanced on its partition columns: AQE
     then splits a hot partition value over several tasks and merges small
     ones, so each value gets a few large files instead of one file per task.
+    Rows that are read from files of one value each need no ``rebalance``.
     """
     path = run_path(out_dir, run_id, table)
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")
     if partition_by:

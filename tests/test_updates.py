@@ -42,6 +42,22 @@ def test_updates_equal_a_full_rebuild(spark, tmp_dir):
     assert per_year == {2020: (3, 1), 2021: (1, 0), 1900: (1, 1)}
 
 
+def test_update_shuffles_only_new_rows(spark, tmp_dir, monkeypatch):
+    projects = read_projects(spark, f"{write_golden(tmp_dir)}/projects.parquet")
+    market.store_market_tables(spark, projects, _credits(spark, CREDITS[:5]), f"{tmp_dir}/out")
+    plans, write = {}, updates.write_table
+
+    def watched(df, out_dir, run_id, table, *args, **options):
+        path = write(df, out_dir, run_id, table, *args, **options)
+        rows = df.hint("rebalance", *args[0]) if args and options.get("rebalance", True) else df
+        plans[table] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return path
+    monkeypatch.setattr(updates, "write_table", watched)
+    updates.add_credits(spark, f"{tmp_dir}/out", _credits(spark, CREDITS[5:]), "file")
+    stored, new = plans["merged"].split("RebalancePartitions")
+    assert stored.count("Relation") == new.count("Relation") == 1
+
+
 def test_update_needs_stored_tables(spark, tmp_dir):
     with pytest.raises(FileNotFoundError):
         updates.add_credits(spark, tmp_dir, _credits(spark, CREDITS), "file")
