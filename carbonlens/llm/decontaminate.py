@@ -25,7 +25,7 @@ WINDOW_WORDS = 10
 BLOCK_CHARS = 50_000_000
 
 # Words of training text that one index holds, unless one document has more.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 250_000
 
 # Words are runs of digits, letters a to z (after lower-casing A to Z) and everything beyond ASCII.
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -79,14 +79,17 @@ class Phrases:
         return [(hit[s:s + n], [self.items[k] for k in found]) for s, n, found in zip(starts, lengths, items)]
 
 
-def _shards(batch: pd.DataFrame, words: list[list[bytes]]) -> Iterator[slice]:
-    start = size = 0
-    for i, w in enumerate(words):
-        if size and size + len(w) > SHARD_WORDS:
-            yield slice(start, i)
-            start, size = i, 0
-        size += len(w)
-    yield slice(start, len(batch))
+def _shards(texts: pd.Series) -> Iterator[list[list[bytes]]]:
+    """The words of the texts, a shard at a time, as split words take far more memory than text."""
+    held, size = [], 0
+    for text in texts:
+        words = words_of(text)
+        if size and size + len(words) > SHARD_WORDS:
+            yield held
+            held, size = [], 0
+        held.append(words)
+        size += len(words)
+    yield held
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -113,16 +116,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         def run(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             phrases = Phrases(sent.value, window)
             for batch in batches:
-                words = [words_of(t) for t in batch["text"]]
-                spans, found = [], []
-                old = list(zip(batch["spans"], batch["items"]))
-                for shard in _shards(batch, words):
-                    for (old_spans, old_items), (hit, ids) in zip(old[shard], phrases.find(words[shard])):
+                n_words, spans, found = [], [], []
+                old = zip(batch["spans"], batch["items"])
+                for words in _shards(batch["text"]):
+                    for (hit, ids), (old_spans, old_items) in zip(phrases.find(words), old):
                         for a, z in old_spans:
                             hit[a:z] = True
+                        n_words.append(len(hit))
                         spans.append(np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2).tolist())
                         found.append(sorted({*old_items, *ids}))
-                yield batch.assign(n_words=[len(w) for w in words], spans=spans, items=found)
+                yield batch.assign(n_words=n_words, spans=spans, items=found)
 
         out = out.mapInPandas(run, out.schema)
     return out
@@ -131,8 +134,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that hold no window of the benchmark, with their own columns."""
     own = docs.columns
-    marked = find_contamination(docs.select(F.struct(*own).alias("row"), "text"), benchmark, window)
-    return marked.where(F.size("spans") == 0).select("row.*")
+    # The text travels once, beside the other columns.
+    others = F.struct(F.lit(True).alias("_row"), *[c for c in own if c != "text"])
+    marked = find_contamination(docs.select(others.alias("row"), "text"), benchmark, window)
+    return marked.where(F.size("spans") == 0).select([F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in own])
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,12 @@ def test_empty_tables(spark):
     assert decontaminate.find_contamination(docs, bench).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert decontaminate.find_contamination(one, bench).first()["spans"] == []
+
+
+def test_texts_are_split_a_shard_at_a_time(monkeypatch):
+    split, words_of = [], decontaminate.words_of
+    monkeypatch.setattr(decontaminate, "SHARD_WORDS", 4)
+    monkeypatch.setattr(decontaminate, "words_of", lambda t: split.append(t) or words_of(t))
+    shards = decontaminate._shards(["two words"] * 9)
+    assert next(shards) == [[b"two", b"words"]] * 2 and len(split) == 3
+    assert sum(map(len, shards)) == 7
