@@ -5,10 +5,10 @@ shingles a linked pair can differ in.  A band splits the universe of shingles
 into more segments than that bound, so a linked pair agrees in some segments.
 Each document therefore indexes its subset of every segment, and in bands
 where that is cheaper the subsets with one shingle left out as well, for half
-the segments.  A few segments more than needed let each document ignore its
-most frequent signatures, and make a pair share several of the others, without
-losing a pair.  Candidates whose sketches are not too far apart are verified
-exactly, and linked documents form components.
+the segments.  There are a few segments more than needed, and small sets of a
+band differ in fewer, so each document ignores its most frequent signatures
+and a pair still shares several of the others.  Candidates whose sketches are
+not too far apart are verified exactly, and linked documents form components.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ SIMILAR_PERCENT = 80
 # What a signature that many unrelated documents share costs, in signatures written.
 DULL_COST = 20
 _BANDS = 64
-_SKETCH = [f"bits_{k}" for k in range(4)]
+# Wide enough to tell edits of one text that are too far apart from those that link.
+_SKETCH = [f"bits_{k}" for k in range(16)]
 
 
 def shingles(text: str | None, width: int, powers: rolling.Powers) -> np.ndarray:
@@ -93,7 +94,7 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def shared_signatures(spare: int) -> int:
-    """How many signatures a pair must share; a document ignores the rest of the spare ones."""
+    """How many signatures a pair must share besides those that either document ignores."""
     return 1 + spare // 4
 
 
@@ -155,17 +156,44 @@ def _may_link(a: str, b: str) -> Column:
     return differ * (100 + SIMILAR_PERCENT) <= (size(a) + size(b)) * (100 - SIMILAR_PERCENT)
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches (doc_id, sketch) allow the similarity."""
+    side = lambda k: sketches.select(F.col("doc_id").alias(k), F.col("sketch").alias(f"sketch_{k}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link("sketch_a", "sketch_b"))
+            .select("a", "b"))
+
+
 def _sharing_enough(pairs: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of rows (a, b, sig) that share as many signatures of a band as links do."""
-    least = F.array(*[F.lit(shared_signatures(band[3])) for band in size_bands(SIMILAR_PERCENT)])
     return (pairs.groupBy("a", "b", _band().alias("band")).agg(F.count("*").alias("n"))
-            .where(F.col("n") >= F.get(least, F.col("band"))).select("a", "b").distinct())
+            .where(F.col("n") >= _least_shared()).select("a", "b").distinct())
 
 
 def _band() -> Column:
     return F.col("sig").bitwiseAND(_BANDS - 1).cast("int")
 
 
+def _of_band(value) -> Column:
+    """What `value` gives for the size band that the column `band` names."""
+    return F.get(F.array(*[F.lit(int(value(*b))).cast("bigint") for b in size_bands(SIMILAR_PERCENT)]), F.col("band"))
+
+
+def _least_shared() -> Column:
+    return _of_band(lambda low, high, segments, spare, deletions: shared_signatures(spare))
+
+
+def _ignored(size: Column) -> Column:
+    """How many of its most frequent signatures a set of this size can ignore in the column `band`.
+
+    The set and the largest one it can link with differ in so many shingles,
+    each of which spoils one segment, or half of one where deletions are indexed.
+    """
+    largest = F.least(_of_band(lambda low, high, *_: high), F.floor(size * 100 / SIMILAR_PERCENT))
+    spoils = _of_band(lambda low, high, segments, spare, deletions: 1 + deletions)
+    spoilt = F.floor((size + largest) * (100 - SIMILAR_PERCENT) / ((100 + SIMILAR_PERCENT) * spoils))
+    return (_of_band(lambda low, high, segments, *_: segments) - spoilt - _least_shared()).cast("int")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     pairs = pairs.checkpoint()
@@ -200,28 +228,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         broadcast_if_small(same.where("doc_id <> first").select("doc_id")), "doc_id", "left_anti")
     index = _per_text(distinct, "sig bigint, doc_id bigint", _index)
     by_sig = Window.partitionBy("sig")
-    ignored = F.array(*[F.lit(b[3] + 1 - shared_signatures(b[3])) for b in size_bands(SIMILAR_PERCENT)])
     by_use = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "sig")))
     sketches = some.dropDuplicates(["doc_id"]).select("doc_id", F.struct("n_shingles", *_SKETCH).alias("sketch"))
     members = (index.withColumn("n", F.count("*").over(by_sig)).where("n > 1")
                .groupBy("doc_id", _band().alias("band")).agg(by_use.alias("sigs"))
-               .withColumn("ignored", F.get(ignored, F.col("band")))
-               .where(F.size("sigs") > F.col("ignored"))
-               .select("doc_id", F.slice("sigs.sig", F.col("ignored") + 1, F.size("sigs")).alias("sigs"))
-               .join(sketches, "doc_id").checkpoint())
+               .join(sketches, "doc_id").withColumn("ignored", _ignored(F.col("sketch.n_shingles")))
+               .where(F.size("sigs") >= F.col("ignored") + _least_shared())
+               .select("doc_id", "sketch", F.slice("sigs.sig", F.col("ignored") + 1, F.size("sigs")).alias("sigs"))
+               .checkpoint())
+    sketches = members.select("doc_id", "sketch").dropDuplicates(["doc_id"]).checkpoint()
 
     # Most links show between a family's first document and the others.
-    lead = F.min(F.struct("doc_id", "sketch")).over(by_sig)
-    led = (members.select("doc_id", "sketch", F.explode("sigs").alias("sig")).withColumn("lead", lead)
-           .where((F.col("lead.doc_id") < F.col("doc_id")) & _may_link("lead.sketch", "sketch"))
-           .select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"), "sig"))
-    links = _verified(_sharing_enough(led), distinct)
-    labels = components(members.select("doc_id").distinct(), links)
-
-    # What is still apart meets everyone that shares its signatures.
-    apart = (members.join(labels, "doc_id").select("doc_id", "component_id", "sketch", F.explode("sigs").alias("sig"))
+    led = (members.select(F.col("doc_id").alias("b"), F.explode("sigs").alias("sig"))
+           .withColumn("a", F.min("b").over(by_sig)).where("a < b"))
+    links = _verified(_plausible(_sharing_enough(led), sketches), distinct)
+    labels = components(sketches, links)
+
+    # What is still apart meets everyone that shares its signatures; only pairs with close sketches become rows.
+    apart = (members.join(labels, "doc_id").select("doc_id", "component_id", F.explode("sigs").alias("sig"))
              .withColumn("least", F.min("component_id").over(by_sig))
-             .withColumn("most", F.max("component_id").over(by_sig)).where("least < most").drop("least", "most"))
+             .withColumn("most", F.max("component_id").over(by_sig)).where("least < most").drop("least", "most")
+             .join(sketches, "doc_id"))
     a, b = apart.alias("a"), apart.alias("b")
     met = a.join(b, (F.col("a.sig") == F.col("b.sig")) & (F.col("a.doc_id") < F.col("b.doc_id"))
                  & (F.col("a.component_id") != F.col("b.component_id")) & _may_link("a.sketch", "b.sketch"))

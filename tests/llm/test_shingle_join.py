@@ -67,3 +67,20 @@ def test_one_row_stays_of_each_document(spark):
                                  "doc_id long, text string")
     kept = [r["doc_id"] for r in shingle_join.keep_one_of_each(docs).collect()]
     assert sorted(kept, key=str) == [1, 3, None, None]
+
+
+def test_edits_too_far_apart_are_not_compared_in_full(spark, monkeypatch):
+    rng = random.Random(5)
+    text = [f"w{i}" for i in range(400)]
+    docs = []
+    for doc_id in range(90):  # any two differ in twice as many words as links may
+        copy = list(text)
+        for i in rng.sample(range(400), 9):
+            copy[i] = f"x{doc_id}"
+        docs.append((doc_id, " ".join(copy)))
+    compared, verified = [], shingle_join._verified
+    monkeypatch.setattr(shingle_join, "_verified", lambda pairs, docs: compared.append(pairs.count()) or
+                        verified(pairs, docs))
+    found = shingle_join.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == brute_force(docs)
+    assert sum(compared) < len(docs)
