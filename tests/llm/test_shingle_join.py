@@ -5,6 +5,7 @@ import random
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from carbonlens.llm import shingle_join
 
@@ -23,6 +24,22 @@ def test_similar_sets_share_enough_signatures(seed, n):
     assert any((shared % 64 == band).sum() > spare for band, (*_, spare, _) in enumerate(shingle_join.size_bands(80)))
 
 
+def test_ignored_signatures_lose_no_pair(spark):
+    bands = shingle_join.size_bands(80)[:16]
+    sizes = spark.range(1, 401).crossJoin(spark.range(len(bands)).select(F.col("id").cast("int").alias("band")))
+    ignored = {(n, band): k for n, band, k in sizes.select("id", "band", shingle_join._ignored(F.col("id"))).collect()}
+    rng = np.random.default_rng(7)
+    for n in range(1, 401):
+        pool = rng.integers(0, 2**64, n + n // 9, dtype=np.uint64)
+        for one, two in [(pool[:n], pool[n // 5:n]), (pool[:n], pool[n // 9:])]:
+            if 100 * len(np.intersect1d(one, two)) < 80 * len(np.union1d(one, two)):
+                continue
+            shared = np.intersect1d(shingle_join.signatures(one, 80), shingle_join.signatures(two, 80)) % 64
+            assert any((shared == band).sum() - max(ignored[len(one), band], ignored[len(two), band])
+                       >= shingle_join.shared_signatures(spare) for band, (low, high, _, spare, _) in enumerate(bands)
+                       if low <= min(len(one), len(two)) and max(len(one), len(two)) <= high)
+
+
 def brute_force(docs):
     sets = {}
     for doc_id, text in docs:
